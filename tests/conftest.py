@@ -3,6 +3,7 @@ for reference SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -64,6 +65,8 @@ def duck(sql: str, data_dir: str) -> list[tuple]:
 
 
 def _norm(v, places):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
