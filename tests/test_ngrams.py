@@ -113,3 +113,89 @@ def test_pair_chunking_is_exact(spark):
                     expected[(a, b)] = expected.get((a, b), 0) + 1
     assert small_chunks == expected
     assert one_chunk == expected
+
+
+def test_synonym_detection_job_matches_sql_and_reuses_vocabulary(spark, medium, tmp_path):
+    from weft.plans.synonyms import run_synonym_detection
+    from weft.session import read_table
+
+    out = str(tmp_path / "job")
+    lines = read_table(spark, medium, "ngram_lines")
+    stop = read_table(spark, medium, "stop_words")
+    got = rows_of(run_synonym_detection(spark, lines, stop, out, 1000, 100))
+    sql = ngrams.stripes_sql(1000, 100) + ngrams.TERM_SIMILARITY_SQL[len(ngrams.stripes_sql()):] + (
+        "SELECT term_a, term_b, size_a, size_b, shared, cosine, jaccard, overlap, dice FROM scored"
+    )
+    assert_same_rows(got, duck(sql, medium))
+    for r in got:
+        assert r[6] <= r[8] + 1e-12 <= r[5] + 2e-12 <= r[7] + 3e-12
+    # a rerun with other parameters still uses the saved vocabulary
+    again = rows_of(run_synonym_detection(spark, lines, stop, out, 50, 5))
+    assert_same_rows(again, got)
+    report = spark.read.parquet(out + "/report")
+    assert report.where("which = 'top'").count() == min(20, len(got))
+
+
+def test_sample_counts_size_and_membership(spark, medium):
+    import math
+
+    sample = {r.word: r.neighbors for r in ngrams.sample_counts(spark, medium).collect()}
+    population = {w: n for w, n, _ in duck(ngrams.NEIGHBOR_COUNTS_SQL, medium)}
+    n = len(population)
+    assert abs(len(sample) - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
+    assert all(population[w] == c for w, c in sample.items())
+    assert sample == {r.word: r.neighbors for r in ngrams.sample_counts(spark, medium).collect()}
+
+
+def test_count_histogram_matches_sql(spark, medium):
+    assert_same_rows(rows_of(ngrams.count_histogram(spark, medium)), duck(ngrams.COUNT_HISTOGRAM_SQL, medium))
+
+
+def test_ranking_overlap_against_full_rankings(spark, medium):
+    nb = {w: r for w, _, r in duck(ngrams.NEIGHBOR_COUNTS_SQL, medium)}
+    fr = {w: r for w, _, r in duck(ngrams.WORD_FREQUENCIES_SQL, medium)}
+    v = len(nb)
+    top_l = {w for w, r in nb.items() if r <= 1000}
+    top_r = {w for w, r in fr.items() if r <= 1000}
+    bot_l = {w for w, r in nb.items() if r > v - 1000}
+    bot_r = {w for w, r in fr.items() if r > v - 1000}
+    got = {r.which: (r.left_size, r.matches, r.percent) for r in ngrams.ranking_overlap(spark, medium).collect()}
+    assert got["top"][:2] == (len(top_l), len(top_l & top_r))
+    assert got["bottom"][:2] == (len(bot_l), len(bot_l & bot_r))
+
+
+def test_roundtrips(spark, medium):
+    vocab = rows_of(ngrams.vocabulary_roundtrip(spark, medium))
+    assert_same_rows(vocab, duck(ngrams.VOCABULARY_BASIS_SQL, medium))
+    back = [(r.term, tuple(r.neighbors)) for r in ngrams.stripe_roundtrip(spark, medium).collect()]
+    exp = [(t, tuple(n)) for t, n in duck(ngrams.BASIS_STRIPES_SQL, medium)]
+    assert_same_rows(back, exp)
+
+
+def test_stripe_text_reads_both_quote_styles(spark):
+    from weft.sources.storage import parse_stripe_lines
+
+    lines = spark.createDataFrame([("('zones', {'remotest', \"o'er\", 'adhesion'})",), ("(\"can't\", {'a'})",)], "value string")
+    got = {r.term: r.neighbors for r in parse_stripe_lines(lines).collect()}
+    assert got == {"zones": ["adhesion", "o'er", "remotest"], "can't": ["a"]}
+
+
+def test_approximations_within_bounds(spark, medium):
+    exact_freq = {w: t for w, t, _ in duck(ngrams.WORD_FREQUENCIES_SQL, medium)}
+    total = sum(exact_freq.values())
+    est = {r.word: r.estimate for r in ngrams.approx_word_frequencies(spark, medium).collect()}
+    for w, t in exact_freq.items():
+        if t >= total / 10000:
+            assert abs(est[w] - t) <= 0.05 * t
+    exact_nb = {w: n for w, n, _ in duck(ngrams.NEIGHBOR_COUNTS_SQL, medium)}
+    approx_nb = {r.word: r.estimate for r in ngrams.approx_neighbor_counts(spark, medium).collect()}
+    assert approx_nb.keys() == exact_nb.keys()
+    for w, n in exact_nb.items():
+        assert abs(approx_nb[w] - n) <= 0.1 * n
+    exact_pairs = {(a, b): j for a, b, _, _, j, _, _, _ in duck(ngrams.TERM_SIMILARITY_RANKED_SQL, medium)}
+    found = {(r.term_a, r.term_b): r.jaccard_estimate for r in ngrams.approx_term_similarity(spark, medium).collect()}
+    for pair, j in exact_pairs.items():
+        if j >= 0.5:
+            assert pair in found
+    for pair, j in found.items():
+        assert exact_pairs[pair] >= 0.3 and abs(exact_pairs[pair] - j) <= 0.1

@@ -161,3 +161,143 @@ def last_stripes(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four set-similarity scores for every pair of stripes sharing a basis word."""
     return co.term_similarity(stripes(spark, data_dir))
+
+
+# ------------------------------------------------------------ reports and jobs
+
+HISTOGRAM_BINS = 50
+HISTOGRAM_CUTOFF = 6000
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 2024
+OVERLAP_SIZE = 1000
+
+
+def sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded 1% Bernoulli sample of words with their exact neighbour counts.
+
+    Each word is kept on a hash of the seed and the word, so the sample is the
+    same on every run and under any partitioning.
+    """
+    counts = neighbor_counts(spark, data_dir)
+    u = F.xxhash64(F.lit(SAMPLE_SEED), F.col("word")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    return counts.where(u < F.lit(SAMPLE_FRACTION)).select("word", "neighbors")
+
+
+def histogram(values: DataFrame, col: str, bins: int = HISTOGRAM_BINS, cutoff: float = HISTOGRAM_CUTOFF) -> DataFrame:
+    """Equal-width bins over the values below ``cutoff`` plus one bin counting those above it."""
+    spark = values.sparkSession
+    v = F.col(col).cast("double")
+    lo, hi = values.where(v < cutoff).agg(F.min(v), F.max(v)).first()
+    above = values.where(v > cutoff).agg(F.count(F.lit(1)).alias("words"))
+    tail = above.select(F.lit(bins).alias("bin"), F.lit(float(cutoff)).alias("lower"), F.lit(None).cast("double").alias("upper"), "words")
+    if lo is None:
+        return tail
+    if lo == hi:
+        lo, hi = lo - 0.5, lo + 0.5
+    width = (hi - lo) / bins
+    b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    counts = values.where(v < cutoff).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("words"))
+    edges = spark.range(bins).select(
+        F.col("id").cast("int").alias("bin"),
+        (F.lit(lo) + F.col("id") * F.lit(width)).alias("lower"),
+        (F.lit(lo) + (F.col("id") + 1) * F.lit(width)).alias("upper"),
+    )
+    body = edges.join(counts, "bin", "left").select("bin", "lower", "upper", F.coalesce("words", F.lit(0)).alias("words"))
+    return body.unionByName(tail)
+
+
+def count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of neighbour counts: 50 bins under 6000 and the number above it."""
+    return histogram(neighbor_counts(spark, data_dir), "neighbors")
+
+
+def ranking_overlap(spark: SparkSession, data_dir: str, size: int = OVERLAP_SIZE) -> DataFrame:
+    """How far the most (least) connected words are also the most (least) frequent."""
+    ngrams_ = valid_ngrams(spark, data_dir)
+    nb = co.neighbor_counts(ngrams_).select("word", F.col("rank").alias("n_rank"))
+    fr = co.word_frequencies(ngrams_).select("word", F.col("rank").alias("f_rank"))
+    both = nb.join(fr, "word")
+    words = both.count()
+    cut = words - size
+    top = both.agg(
+        F.count_if(F.col("n_rank") <= size).alias("left_size"),
+        F.count_if((F.col("n_rank") <= size) & (F.col("f_rank") <= size)).alias("matches"),
+    ).select(F.lit("top").alias("which"), "*")
+    bottom = both.agg(
+        F.count_if(F.col("n_rank") > cut).alias("left_size"),
+        F.count_if((F.col("n_rank") > cut) & (F.col("f_rank") > cut)).alias("matches"),
+    ).select(F.lit("bottom").alias("which"), "*")
+    out = top.unionByName(bottom)
+    return out.select(
+        "which",
+        F.col("left_size").cast("long"),
+        F.col("matches").cast("long"),
+        F.try_divide(F.lit(100.0) * F.col("matches"), F.col("left_size")).alias("percent"),
+    )
+
+
+def vocabulary_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the vocabulary to a fresh folder (twice, the second replacing the first) and read it back."""
+    from weft.session import fresh_dir
+    from weft.sources.storage import read_vocabulary, write_vocabulary
+
+    path = fresh_dir(spark, "vocabulary")
+    vocab = vocabulary(spark, data_dir)
+    write_vocabulary(vocab, path)
+    write_vocabulary(vocab, path)
+    return read_vocabulary(spark, path)
+
+
+def stripe_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write stripes as text lines over an earlier copy and read them back."""
+    from weft.session import shared_dir
+    from weft.sources.storage import read_stripes_text, write_stripes_text
+
+    path = f"{shared_dir(spark).rstrip('/')}/stripe_text"
+    write_stripes_text(stripes(spark, data_dir), path)
+    return read_stripes_text(spark, path)
+
+
+def approx_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word totals estimated from a threshold sample of lines (5% at 1/10000 share)."""
+    from weft.operators.approx import sampled_word_totals
+
+    return sampled_word_totals(valid_ngrams(spark, data_dir))
+
+
+def approx_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour counts from HyperLogLog sketches."""
+    from weft.operators.approx import approx_neighbor_counts as hll
+
+    return hll(valid_ngrams(spark, data_dir))
+
+
+def approx_term_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highly similar stripe pairs found by MinHash banding and scored exactly."""
+    from weft.operators.approx import minhash_similar_pairs
+
+    return minhash_similar_pairs(stripes(spark, data_dir))
+
+
+SAMPLE_COUNTS_SQL = NEIGHBOR_COUNTS_SQL  # the population; the sample itself is checked for size and membership
+
+COUNT_HISTOGRAM_SQL = NEIGHBOR_COUNTS_SQL.replace(
+    "SELECT word, neighbors, CAST(row_number() OVER (ORDER BY neighbors DESC, word) AS INTEGER) AS rank FROM counts",
+    f"""
+, below AS (SELECT neighbors AS v FROM counts WHERE neighbors < {HISTOGRAM_CUTOFF}),
+st AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+              CASE WHEN min(v) = max(v) THEN min(v) + 0.5 ELSE max(v) END AS hi FROM below),
+b AS (SELECT least(floor((v - lo) / ((hi - lo) / {HISTOGRAM_BINS})), {HISTOGRAM_BINS - 1}) AS bin FROM below, st),
+grid AS (SELECT CAST(i AS INTEGER) AS bin, lo + i * (hi - lo) / {HISTOGRAM_BINS} AS lower, lo + (i + 1) * (hi - lo) / {HISTOGRAM_BINS} AS upper
+         FROM range({HISTOGRAM_BINS}) t(i), st WHERE lo IS NOT NULL)
+SELECT g.bin, g.lower, g.upper, count(b.bin) AS words FROM grid g LEFT JOIN b ON b.bin = g.bin GROUP BY ALL
+UNION ALL
+SELECT {HISTOGRAM_BINS}, {float(HISTOGRAM_CUTOFF)}, NULL, count(*) FROM counts WHERE neighbors > {HISTOGRAM_CUTOFF}
+""",
+)
+
+SYNONYM_DETECTION_SQL = (
+    stripes_sql(10_000, 1_000)
+    + TERM_SIMILARITY_SQL[len(stripes_sql()) :]
+    + "SELECT term_a, term_b, size_a, size_b, shared, cosine, jaccard, overlap, dice FROM scored"
+)
