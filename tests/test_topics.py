@@ -151,3 +151,46 @@ def test_knn_finds_neighbours_sharing_no_term(spark):
     got = {r.k: r.prediction for r in knn_predict(train_counts, train_docs, test_counts, test_docs, [1, 2, 3]).collect()}
     # post 4 is empty (norm 0), then post 2 (norm 1), then post 3 (norm 8)
     assert got == {1: 3, 2: 1, 3: 1}
+
+
+def _newton_reference(X, y, C, iters=50):
+    """Plain Newton's method on 0.5|w|^2 + C sum log(1 + exp(-y w.x))."""
+    import numpy as np
+
+    w = np.zeros(X.shape[1])
+    for _ in range(iters):
+        m = y * (X @ w)
+        s = 1.0 / (1.0 + np.exp(m))
+        g = w - C * X.T @ (y * s)
+        H = np.eye(len(w)) + C * (X.T * (s * (1 - s))) @ X
+        w -= np.linalg.solve(H, g)
+    return w
+
+
+def test_batched_logistic_matches_newton(spark):
+    import numpy as np
+
+    from weft.operators.ovr_solver import fit_batched_logistic, predict_probabilities, sparse_rows
+
+    rnd = np.random.default_rng(3)
+    n, dim = 60, 6
+    X = rnd.poisson(1.0, size=(n, dim)).astype(float)
+    labels = rnd.integers(0, 3, size=n)
+    X[labels == 1, 0] += 2
+    long_rows = [(i, f"t{j}", j, float(X[i, j])) for i in range(n) for j in range(dim) if X[i, j] > 0]
+    long_df = spark.createDataFrame(long_rows, "doc_id long, term string, term_index int, count double")
+    docs = spark.createDataFrame([(i, int(labels[i])) for i in range(n)] + [(n, 0)], "doc_id long, label int")
+    rows = sparse_rows(long_df, docs, "term_index", "count", dim)
+    models = [(c, C) for C in (0.01, 1.0) for c in (0, 1, 2)]
+    W = fit_batched_logistic(rows, dim, models)
+    Xb = np.hstack([np.vstack([X, np.zeros((1, dim))]), np.ones((n + 1, 1))])
+    yall = np.append(labels, 0)
+    for k, (c, C) in enumerate(models):
+        ref = _newton_reference(Xb, np.where(yall == c, 1.0, -1.0), C)
+        assert np.allclose(W[k], ref, atol=1e-5), (c, C)
+    pred = {r.doc_id: r for r in predict_probabilities(rows, W[3:], [0, 1, 2]).collect()}
+    for i in range(n + 1):
+        s = 1 / (1 + np.exp(-(W[3:] @ Xb[i])))
+        p = s / s.sum()
+        assert np.allclose(pred[i].probability, p, atol=1e-9)
+        assert pred[i].prediction == int(np.argmax(p))

@@ -1,0 +1,106 @@
+"""One-vs-rest logistic models over sparse term vectors.
+
+Each class gets a binary model minimising ``0.5*|w|^2 + C * sum(log-loss)``
+(or ``|w|_1 + C * sum(log-loss)`` for L1), where the feature vector carries a
+constant 1 so the intercept is penalised like every other weight. This is
+MLlib's objective ``mean(log-loss) + regParam * penalty`` with
+``regParam = 1 / (n * C)``, no separate intercept and no standardisation;
+MLlib fits it with distributed L-BFGS (OWL-QN for L1). Class probabilities are
+the per-class sigmoids normalised to sum to one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_ITER = 500
+TOL = 1e-9
+
+
+def count_vectors(docs: DataFrame, tokens_col: str, vocabulary: Sequence[str], out: str = "tf") -> DataFrame:
+    """Sparse term-count vectors over a fixed vocabulary (its order gives the index)."""
+    return CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol=tokens_col, outputCol=out).transform(docs)
+
+
+def tfidf_vectors(df: DataFrame, tf_col: str, idf: Sequence[float], out: str = "tfidf") -> DataFrame:
+    """Scale counts by per-term weights, then to unit Euclidean length."""
+    scaled = ElementwiseProduct(scalingVec=DenseVector(list(idf)), inputCol=tf_col, outputCol="__scaled").transform(df)
+    return Normalizer(p=2.0, inputCol="__scaled", outputCol=out).transform(scaled).drop("__scaled")
+
+
+def with_bias(df: DataFrame, col: str, out: str = "features") -> DataFrame:
+    """Append a constant 1 to a vector column."""
+    return VectorAssembler(inputCols=[col, "__one"], outputCol=out).transform(df.withColumn("__one", F.lit(1.0))).drop("__one")
+
+
+@dataclass
+class OneVsRest:
+    classes: list[int]
+    C: float
+    penalty: str
+    models: list[LogisticRegressionModel]
+
+    def weights(self) -> np.ndarray:
+        """``classes x (features + 1)`` weights; the last column is the bias weight."""
+        return np.vstack([m.coefficients.toArray() for m in self.models])
+
+
+def fit_one_vs_rest(
+    train: DataFrame,
+    classes: Sequence[int],
+    C: float,
+    penalty: str = "l2",
+    features: str = "features",
+    label: str = "label",
+    max_iter: int = MAX_ITER,
+    tol: float = TOL,
+) -> OneVsRest:
+    n = train.count()
+    models = []
+    for c in classes:
+        lr = LogisticRegression(
+            featuresCol=features,
+            labelCol="__y",
+            fitIntercept=False,
+            standardization=False,
+            regParam=1.0 / (n * C),
+            elasticNetParam=1.0 if penalty == "l1" else 0.0,
+            maxIter=max_iter,
+            tol=tol,
+        )
+        models.append(lr.fit(train.withColumn("__y", (F.col(label) == F.lit(c)).cast("double"))))
+    return OneVsRest(list(classes), C, penalty, models)
+
+
+def predict_one_vs_rest(ovr: OneVsRest, df: DataFrame, features: str = "features", keep: Sequence[str] = ("doc_id", "label")) -> DataFrame:
+    """``keep..., probability (array, by class order), prediction``: normalised
+    sigmoids, ties to the smallest class."""
+    out = df.select(*keep, features)
+    for i, m in enumerate(ovr.models):
+        m = m.copy()
+        m.setFeaturesCol(features).setRawPredictionCol(f"__raw{i}").setProbabilityCol(f"__p{i}").setPredictionCol(f"__y{i}")
+        out = m.transform(out).withColumn(f"__s{i}", vector_to_array(f"__p{i}")[1]).drop(f"__raw{i}", f"__p{i}", f"__y{i}")
+    s = [F.col(f"__s{i}") for i in range(len(ovr.models))]
+    total = s[0]
+    for x in s[1:]:
+        total = total + x
+    probs = F.array(*[x / total for x in s])
+    cls = F.array(*[F.lit(c) for c in ovr.classes])
+    best = F.array_max(F.transform(probs, lambda p, i: F.struct(p.alias("p"), (-i).alias("neg_i"))))
+    return out.select(
+        *keep, probs.alias("probability"), F.element_at(cls, (-best["neg_i"]).cast("int") + 1).alias("prediction")
+    )
+
+
+def persisted(df: DataFrame) -> DataFrame:
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

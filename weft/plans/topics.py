@@ -3,6 +3,7 @@ features, naive Bayes, nearest neighbours and their evaluation."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,8 +93,8 @@ def oov_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 class Features:
     """Cleaned posts with their training vocabulary and counts, built once per query."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.posts = corpus(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, posts: DataFrame | None = None):
+        self.posts = posts if posts is not None else corpus(spark, data_dir)
         raw = counts_of(self.posts)
         split = self.posts.select("doc_id", "split", "label")
         train_ids = split.where(F.col("split") == "train").select("doc_id")
@@ -374,3 +375,217 @@ MODEL_AGREEMENT_SQL = (
     + _NB1_CTE[len(_COUNTS_SQL):].replace(",\ndocs AS (SELECT doc_id, split, label FROM clean),", ",", 1)
     + "SELECT nb.label, nb.prediction AS nb_pred, knn.knn_pred, count(*) AS count FROM nb JOIN knn USING (doc_id) GROUP BY ALL"
 )
+
+
+# ------------------------------------------------------------ logistic models
+
+CS = (0.0001, 0.001, 0.01, 0.1, 1.0, 2.0, 10.0)
+L1_CS = (0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0)
+BIGRAM_C = 0.5
+TFIDF_C = 100.0
+COUNTS_C = 0.5
+
+
+class Design:
+    """Long-form features of posts, their training vocabulary, and sparse rows per split."""
+
+    def __init__(self, posts: DataFrame, long_df: DataFrame, value: str = "count"):
+        from weft.operators.ovr_solver import sparse_rows
+
+        self.posts = posts
+        docs = posts.select("doc_id", "label", "split")
+        train_ids = docs.where(F.col("split") == "train").select("doc_id")
+        self.vocab = tf.fit_vocabulary(long_df.join(train_ids, "doc_id", "left_semi"))
+        self.dim = self.vocab.count()
+        indexed = long_df.join(self.vocab, "term")
+        self.classes = sorted(r.label for r in docs.where(F.col("split") == "train").select("label").distinct().collect())
+        self.rows = {
+            name: sparse_rows(
+                indexed.join(docs.where(F.col("split") == name).select("doc_id"), "doc_id", "left_semi"),
+                docs.where(F.col("split") == name).select("doc_id", "label"),
+                "term_index",
+                value,
+                self.dim,
+            )
+            for name in ("train", "dev")
+        }
+
+    def fit(self, Cs, penalty: str = "l2"):
+        """Weights for every (C, class), stacked C-major: rows ``[i*K:(i+1)*K]`` are C number ``i``."""
+        from weft.operators.ovr_solver import fit_batched_logistic
+
+        models = [(c, C) for C in Cs for c in self.classes]
+        return fit_batched_logistic(self.rows["train"], self.dim, models)
+
+    def predict(self, W_c, split: str = "dev") -> DataFrame:
+        from weft.operators.ovr_solver import predict_probabilities
+
+        return predict_probabilities(self.rows[split], W_c, self.classes)
+
+    def term_names(self, indices) -> dict[int, str]:
+        wanted = [int(i) for i in indices]
+        return {r.term_index: r.term for r in self.vocab.where(F.col("term_index").isin(wanted)).collect()}
+
+
+def _long_counts(posts: DataFrame, toks) -> DataFrame:
+    return tf.term_counts(posts, toks).select("doc_id", "term", "count")
+
+
+def _counts_design(spark: SparkSession, data_dir: str) -> Design:
+    posts = corpus(spark, data_dir)
+    return Design(posts, _long_counts(posts, tx.vectorizer_tokens("clean_text")))
+
+
+def _tfidf_design(posts: DataFrame, toks) -> Design:
+    counts = _long_counts(posts, toks)
+    train_ids = posts.where(F.col("split") == "train").select("doc_id")
+    n_train = train_ids.count()
+    weights = tf.tfidf(counts, counts.join(train_ids, "doc_id", "left_semi"), n_train)
+    return Design(posts, weights, "weight")
+
+
+def _per_c(design: Design, W, Cs):
+    k = len(design.classes)
+    return [(C, W[i * k : (i + 1) * k]) for i, C in enumerate(Cs)]
+
+
+def _dev_f1(pred: DataFrame) -> float:
+    return evaluate.weighted_scores(pred.select("label", "prediction")).first()["f1"]
+
+
+def one_vs_rest_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-topic L2 logistic models (penalised bias) for seven values of C; normalised dev probabilities."""
+    d = _counts_design(spark, data_dir)
+    out = None
+    for C, Wc in _per_c(d, d.fit(CS), CS):
+        part = d.predict(Wc).select("doc_id", F.lit(C).alias("C"), "label", "prediction", "probability")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def weight_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of squared term weights per topic model and C (bias weight excluded)."""
+    d = _counts_design(spark, data_dir)
+    rows = []
+    for C, Wc in _per_c(d, d.fit(CS), CS):
+        rows += [(float(C), int(c), float((Wc[i, :-1] ** 2).sum())) for i, c in enumerate(d.classes)]
+    return spark.createDataFrame(rows, "C double, class int, norm double")
+
+
+def top_class_features(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The five bigrams with the largest weight per topic, with their weights in every topic."""
+    posts = corpus(spark, data_dir)
+    d = Design(posts, _long_counts(posts, tx.adjacent_pairs(tx.vectorizer_tokens("clean_text"))))
+    W = d.fit((BIGRAM_C,))[:, :-1]
+    # candidates: the best `top` per class by weight, plus all ties at the cut, then named
+    picks = {}
+    for i, c in enumerate(d.classes):
+        cut = np.sort(W[i])[::-1][min(top, W.shape[1]) - 1] if W.shape[1] else 0.0
+        picks[c] = np.nonzero(W[i] >= cut)[0]
+    names = d.term_names(np.unique(np.concatenate(list(picks.values()))) if picks else [])
+    rows = []
+    for i, c in enumerate(d.classes):
+        order = sorted(picks[c], key=lambda j: (-W[i, j], names[int(j)]))[:top]
+        rows += [(int(c), r + 1, names[int(j)], [float(x) for x in W[:, j]]) for r, j in enumerate(order)]
+    return spark.createDataFrame(rows, "class int, rank int, bigram string, weights array<double>")
+
+
+def confident_errors(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Dev posts the TF-IDF logistic model (C = 100) gets most confidently wrong."""
+    posts = corpus(spark, data_dir)
+    d = _tfidf_design(posts, tx.vectorizer_tokens("clean_text"))
+    pred = d.predict(d.fit((TFIDF_C,)))
+    pos = {c: i + 1 for i, c in enumerate(d.classes)}
+    idx = F.element_at(F.create_map(*[x for c, i in pos.items() for x in (F.lit(c), F.lit(i))]), F.col("label"))
+    ratio = F.array_max("probability") / F.element_at("probability", idx)
+    scored = pred.select("doc_id", "label", F.col("prediction").cast("int"), ratio.alias("ratio"))
+    top_rows = scored.orderBy(F.desc("ratio"), "doc_id").limit(top)
+    return top_rows.join(posts.select("doc_id", "clean_text"), "doc_id")
+
+
+def preprocessing_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dev F1 and vocabulary size with raw counts, normalised text, TF-IDF and TF-IDF without stopwords."""
+    posts = corpus(spark, data_dir)
+    stop = stopword_list(read_table(spark, data_dir, "stop_words"), "short")
+    words = [r.word for r in stop.collect()]
+    plain = tx.vectorizer_tokens("clean_text")
+    variants = [
+        ("counts", Design(posts, _long_counts(posts, plain)), COUNTS_C),
+        ("normalized", Design(posts, _long_counts(posts, tx.vectorizer_tokens(tx.normalize_words("clean_text")))), COUNTS_C),
+        ("tfidf", _tfidf_design(posts, plain), TFIDF_C),
+        ("tfidf_stopwords", _tfidf_design(posts, F.filter(plain, lambda t: ~t.isin(words))), TFIDF_C),
+    ]
+    rows = []
+    for name, d, C in variants:
+        rows.append((name, int(d.dim), float(_dev_f1(d.predict(d.fit((C,)))))))
+    return spark.createDataFrame(rows, "variant string, vocabulary long, f1 double")
+
+
+def l1_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each C: an L1 logistic model per topic, the terms any of them keeps, and a
+    refit on just those terms, with dev F1 before and after.
+
+    The L1 fits use MLlib's OWL-QN (bias not penalised, unlike the L2 models).
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import CountVectorizerModel
+
+    posts = corpus(spark, data_dir).withColumn("toks", tx.vectorizer_tokens("clean_text"))
+    train = posts.where(F.col("split") == "train")
+    terms = sorted(r.t for r in train.select(F.explode("toks").alias("t")).distinct().collect())
+    classes = sorted(r.label for r in train.select("label").distinct().collect())
+    n = train.count()
+
+    def fit_eval(vocab, C):
+        cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="toks", outputCol="features")
+        data = cv.transform(posts).select("doc_id", "label", "split", "features")
+        tr = data.where(F.col("split") == "train").cache()
+        weights, scored = [], data.where(F.col("split") == "dev").select("doc_id", "label", "features")
+        for c in classes:
+            lr = LogisticRegression(regParam=1.0 / (n * C), elasticNetParam=1.0, standardization=False, maxIter=100, tol=1e-6)
+            m = lr.setLabelCol("y").fit(tr.withColumn("y", (F.col("label") == c).cast("double")))
+            weights.append(m.coefficients.toArray())
+            m.setProbabilityCol(f"p{c}").setRawPredictionCol(f"r{c}").setPredictionCol(f"y{c}")
+            scored = m.transform(scored)
+        tr.unpersist()
+        from pyspark.ml.functions import vector_to_array
+
+        probs = F.array(*[vector_to_array(f"p{c}")[1] for c in classes])
+        best = F.array_max(F.transform(probs, lambda p, i: F.struct(p.alias("p"), (-i).alias("neg"))))
+        cls = F.array(*[F.lit(c) for c in classes])
+        pred = scored.select("label", F.element_at(cls, (-best["neg"]) + 1).alias("prediction"))
+        return np.vstack(weights), float(_dev_f1(pred))
+
+    rows = []
+    for C in L1_CS:
+        W, f1 = fit_eval(terms, C)
+        kept = [terms[j] for j in range(W.shape[1]) if (W[:, j] != 0).any()]
+        rf1 = fit_eval(kept, C)[1] if kept else None
+        rows.append((float(C), len(terms), len(kept), f1, rf1))
+    return spark.createDataFrame(rows, "C double, vocabulary long, reduced_vocabulary long, f1 double, reduced_f1 double")
+
+
+def run_topic_classification(spark: SparkSession, posts: DataFrame, out_dir: str) -> DataFrame:
+    """Clean posts, write the training vocabulary, score every kNN, naive Bayes and
+    logistic setting on the dev split, and write and return the weighted F1 table."""
+    cleaned = clean_posts(posts)
+    f = Features(spark, posts=cleaned)
+    f.vocab.write.mode("overwrite").parquet(f"{out_dir}/vocabulary")
+    knn = evaluate.weighted_scores(knn_predictions(f), by=["k"]).select(
+        F.lit("knn").alias("model"), F.col("k").cast("double").alias("parameter"), "f1"
+    )
+    nb = evaluate.weighted_scores(nb_predictions(f), by=["alpha"]).select(
+        F.lit("naive_bayes").alias("model"), F.col("alpha").alias("parameter"), "f1"
+    )
+    d = Design(cleaned, _long_counts(cleaned, tx.vectorizer_tokens("clean_text")))
+    lr_rows = [("logistic", float(C), float(_dev_f1(d.predict(Wc)))) for C, Wc in _per_c(d, d.fit(CS), CS)]
+    lr = spark.createDataFrame(lr_rows, "model string, parameter double, f1 double")
+    knn.unionByName(nb).unionByName(lr).write.mode("overwrite").parquet(f"{out_dir}/dev_scores")
+    return spark.read.parquet(f"{out_dir}/dev_scores")
+
+
+def topic_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dev weighted F1 of kNN (k = 1..7), naive Bayes (seven alphas) and logistic (seven Cs)."""
+    from weft.session import fresh_dir
+
+    return run_topic_classification(spark, read_table(spark, data_dir, "posts"), fresh_dir(spark, "topic_classification"))
