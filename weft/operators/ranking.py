@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.session import checkpointed
+
 _PART = "__rank_part"
 _MID = "__rank_mid"
 
@@ -23,10 +25,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
 
     ``order`` must be a total order (end it with a unique key) so the result is
     deterministic. The range shuffle sorts the data once; the per-partition
-    offsets are one row per partition.
+    offsets are one row per partition. The tagged rows are checkpointed, so
+    this runs a job when called.
     """
     order = list(order)
-    tagged = (
+    # The ids and the per-partition counts must come from one and the same
+    # execution: the tagged rows are written once to the shared checkpoint
+    # folder, which also survives the loss of an executor.
+    tagged = checkpointed(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(_MID, F.monotonically_increasing_id())

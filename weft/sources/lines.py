@@ -125,7 +125,7 @@ def scan_specimen_lines(lines: DataFrame, width: int | Column) -> Scan:
     toks = drop_empty(F.split(F.col("line"), WHITESPACE_RUN, -1))
     rest = F.slice(toks, 2, 1 << 30)
     pair_ok = r"^[+-]?[0-9]{1,9}:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    idx = F.transform(rest, lambda t: F.try_cast(F.substring_index(t, ":", 1), "int"))
+    idx = F.transform(rest, lambda t: F.substring_index(t, ":", 1).try_cast("int"))
     reason = (
         F.when(F.size(toks) == 0, F.lit("empty line"))
         .when(~_field(toks, 1).isin("0", "1"), F.lit("label is not 0 or 1"))
