@@ -556,12 +556,17 @@ def l1_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
         pred = scored.select("label", F.element_at(cls, (-best["neg"]) + 1).alias("prediction"))
         return np.vstack(weights), float(_dev_f1(pred))
 
-    rows = []
-    for C in L1_CS:
+    def one_c(C):
         W, f1 = fit_eval(terms, C)
         kept = [terms[j] for j in range(W.shape[1]) if (W[:, j] != 0).any()]
         rf1 = fit_eval(kept, C)[1] if kept else None
-        rows.append((float(C), len(terms), len(kept), f1, rf1))
+        return (float(C), len(terms), len(kept), f1, rf1)
+
+    # the settings are independent: their (small) jobs run side by side
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(L1_CS)) as pool:
+        rows = list(pool.map(one_c, L1_CS))
     return spark.createDataFrame(rows, "C double, vocabulary long, reduced_vocabulary long, f1 double, reduced_f1 double")
 
 
