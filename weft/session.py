@@ -62,3 +62,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``weft`` importable by Python workers (once per application).
+
+    Operators that run Python inside tasks (the batched logistic and mixture
+    fits) pickle functions by reference; the package is zipped and added with
+    ``addPyFile`` so every executor can import it.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="weft-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "weft"), "zip", os.path.dirname(package_dir), "weft")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
