@@ -58,3 +58,15 @@ def test_select_by_type(spark, medium):
     assert [r[1] for r in rows] == sorted(r[1] for r in rows)
     kinds = dict((r[0], r[2]) for r in rows)
     assert kinds["ORIGIN"] == "string" and kinds["FL_DATE"] == "other"
+
+
+def test_fill_nulls_leaves_no_numeric_or_string_null(spark, odd):
+    from pyspark.sql import functions as F
+
+    df = flights.fill_nulls(spark, odd)
+    kinds = dict(df.dtypes)
+    checked = [c for c, t in kinds.items() if t not in ("date", "timestamp")]
+    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in checked]).first()
+    assert all(row[c] == 0 for c in checked)
+    assert df.count() == flights.flights_table(spark, odd).count()
+    assert df.where(F.col("ORIGIN_TS_2H") == -1).count() == flights.flights_table(spark, odd).where("ORIGIN_TS_2H is null").count()

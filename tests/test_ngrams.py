@@ -199,3 +199,7 @@ def test_approximations_within_bounds(spark, medium):
             assert pair in found
     for pair, j in found.items():
         assert exact_pairs[pair] >= 0.3 and abs(exact_pairs[pair] - j) <= 0.1
+
+
+def test_top_bottom_k_matches_sql(spark, medium):
+    assert_same_rows(rows_of(ngrams.top_bottom_k(spark, medium)), duck(ngrams.TOP_BOTTOM_K_SQL, medium))

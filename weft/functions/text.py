@@ -76,24 +76,28 @@ def collapse_whitespace_runs(text: Column | str) -> Column:
     return F.regexp_replace(F.lower(_col(text)), r"(?U)\s\s+", " ")
 
 
+def _shifted_concat(parts: Column, n: int, sep: str = "") -> Column:
+    """Joins of ``n`` consecutive elements, built by zipping shifted slices so no
+    lambda refers back to ``parts`` (which would be re-evaluated per element)."""
+    size = F.size(parts)
+    count = F.greatest(size - n + 1, F.lit(0))
+    out = F.slice(parts, 1, count)
+    for k in range(1, n):
+        out = F.zip_with(out, F.slice(parts, k + 1, count), lambda a, b: F.concat(a, F.lit(sep), b))
+    return F.when(size >= n, out).otherwise(F.array().cast("array<string>"))
+
+
+def code_points(text: Column | str) -> Column:
+    """The characters (code points) of a string, newlines included."""
+    return F.regexp_extract_all(_col(text), F.lit("(?s)."), 0)
+
+
 def char_grams(text: Column | str, sizes: tuple[int, ...] = (2, 3)) -> Column:
     """All substrings of the given lengths, in code points, as one array."""
-    s = _col(text)
-    arrays = []
-    for n in sizes:
-        arrays.append(
-            F.when(
-                F.char_length(s) >= n,
-                F.transform(F.sequence(F.lit(1), F.char_length(s) - n + 1), lambda i: F.substring(s, i, n)),
-            ).otherwise(F.array().cast("array<string>"))
-        )
-    return F.concat(*arrays)
+    chars = code_points(text)
+    return F.concat(*[_shifted_concat(chars, n) for n in sizes])
 
 
 def adjacent_pairs(toks: Column | str, sep: str = " ") -> Column:
     """Adjacent token pairs joined by ``sep``; empty for fewer than two tokens."""
-    t = _col(toks)
-    return F.when(
-        F.size(t) >= 2,
-        F.transform(F.sequence(F.lit(1), F.size(t) - 1), lambda i: F.concat(F.element_at(t, i), F.lit(sep), F.element_at(t, i + 1))),
-    ).otherwise(F.array().cast("array<string>"))
+    return _shifted_concat(_col(toks), 2, sep)

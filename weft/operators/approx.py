@@ -89,7 +89,9 @@ def minhash_similar_pairs(
         lambda k: F.array_min(F.transform("neighbors", lambda w: F.xxhash64(F.lit(seed), k, w))),
     )
     signed = stripes.where(F.size("neighbors") > 0).select("term", sig.alias("sig"))
-    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))
+    # one expression per band (not a lambda over bands), so the signature column
+    # is computed once per row instead of once per band
+    band_keys = F.array(*[F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)])
     buckets = signed.select("term", F.posexplode(band_keys).alias("band", "bucket"))
     left = buckets.select(F.col("term").alias("term_a"), "band", "bucket")
     right = buckets.select(F.col("term").alias("term_b"), "band", "bucket")

@@ -61,7 +61,12 @@ def fixed_list_counts(docs: DataFrame, toks: Column, words: Sequence[str], id_co
     row rather than joined.
     """
     arr = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    return docs.select(
-        id_col,
-        F.explode(F.transform(arr, lambda w: F.struct(w.alias("word"), F.size(F.filter(toks, lambda t: t == w)).cast("long").alias("count")))).alias("c"),
+    # The tokens are computed in their own projection and referenced twice below,
+    # so the optimizer keeps them as one column instead of re-tokenising per word.
+    tokenised = docs.select(id_col, toks.alias("__toks"))
+    counts = F.transform(
+        arr, lambda w: F.struct(w.alias("word"), F.size(F.filter("__toks", lambda t: t == w)).cast("long").alias("count"))
+    )
+    return tokenised.select(
+        id_col, F.explode(F.when(F.size("__toks") >= 0, counts)).alias("c")
     ).select(id_col, "c.word", "c.count")

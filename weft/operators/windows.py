@@ -14,21 +14,16 @@ def window_edges(texts: DataFrame, tokens_col: str, stopwords: DataFrame, reach:
     """Distinct ``(term, neighbor)`` of non-stopword tokens at most ``reach``
     positions apart within one text. Positions are fixed before stopwords go, so
     removing them never brings distant words together."""
-    toks = texts.select(F.col(tokens_col).alias("__t"))
-    offsets = [d for d in range(-reach, reach + 1) if d != 0]
-    pairs = toks.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "__t",
-                    lambda t, i: F.transform(
-                        F.filter(F.array(*[F.lit(d) for d in offsets]), lambda d: ((i + d) >= 0) & ((i + d) < F.size("__t"))),
-                        lambda d: F.struct(t.alias("term"), F.element_at("__t", i + d + 1).alias("neighbor")),
-                    ),
-                )
-            )
-        ).alias("p")
-    ).select("p.term", "p.neighbor")
+    t = F.col(tokens_col)
+    n = F.size(t)
+    pairs_by_offset = []
+    for d in range(1, reach + 1):
+        left = F.slice(t, 1, F.greatest(n - d, F.lit(0)))
+        right = F.slice(t, d + 1, F.greatest(n - d, F.lit(0)))
+        # each occurrence at p pairs with p + d, in both directions
+        pairs_by_offset.append(F.zip_with(left, right, lambda a, b: F.struct(a.alias("term"), b.alias("neighbor"))))
+        pairs_by_offset.append(F.zip_with(right, left, lambda a, b: F.struct(a.alias("term"), b.alias("neighbor"))))
+    pairs = texts.select(F.explode(F.concat(*pairs_by_offset)).alias("p")).select("p.term", "p.neighbor")
     stop = bounded_broadcast(stopwords.select("word"))
     kept = (
         pairs.where(F.col("term") != F.col("neighbor"))

@@ -220,3 +220,15 @@ SELECT column_name, CAST(nulls AS BIGINT) AS nulls FROM (
   UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM flights) ON COLUMNS(*) INTO NAME column_name VALUE nulls
 )
 """
+
+
+FILL_MINUS_ONE = fl.WEATHER_2H + fl.DELAY_STATES
+
+
+def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights with -1 for missing weather and delay-state values, 0 in other
+    numeric columns and '0' in string columns (dates and timestamps stay)."""
+    df = flights_table(spark, data_dir).fillna(-1, subset=list(FILL_MINUS_ONE))
+    df = fl.fill_numeric_nulls(df, 0)
+    strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.fillna("0", subset=strings)

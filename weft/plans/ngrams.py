@@ -301,3 +301,26 @@ SYNONYM_DETECTION_SQL = (
     + TERM_SIMILARITY_SQL[len(stripes_sql()) :]
     + "SELECT term_a, term_b, size_a, size_b, shared, cosine, jaccard, overlap, dice FROM scored"
 )
+
+
+TOP_BOTTOM_N = 10
+
+
+def top_bottom_k(spark: SparkSession, data_dir: str, n: int = TOP_BOTTOM_N) -> DataFrame:
+    """The ``n`` most and ``n`` least frequent words, with their totals and ranks.
+
+    Both ends are top-k selections (one ascending, one descending), so only
+    ``2n`` rows ever meet in one task.
+    """
+    totals = co.word_totals(valid_ngrams(spark, data_dir))
+    top = totals.orderBy(F.desc("total"), F.asc("word")).limit(n).select(F.lit("top").alias("which"), "word", "total")
+    bottom = totals.orderBy(F.asc("total"), F.desc("word")).limit(n).select(F.lit("bottom").alias("which"), "word", "total")
+    return top.unionByName(bottom)
+
+
+TOP_BOTTOM_K_SQL = VALID_NGRAMS_SQL + f""",
+totals AS (SELECT word, CAST(sum(count) AS BIGINT) AS total FROM words GROUP BY word)
+(SELECT 'top' AS which, word, total FROM totals ORDER BY total DESC, word LIMIT {TOP_BOTTOM_N})
+UNION ALL
+(SELECT 'bottom', word, total FROM totals ORDER BY total ASC, word DESC LIMIT {TOP_BOTTOM_N})
+"""

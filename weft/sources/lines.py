@@ -132,10 +132,12 @@ def scan_specimen_lines(lines: DataFrame, width: int | Column) -> Scan:
         .when(~F.forall(rest, lambda t: t.rlike(pair_ok)), F.lit("malformed idx:val token"))
         .when(~F.forall(idx, lambda i: (i >= 0) & (i < w)), F.lit("feature index out of range"))
     )
-    present = F.array_distinct(idx)
-    features = F.transform(
-        F.sequence(F.lit(0), w - 1),
-        lambda p: F.when(F.array_contains(present, p), F.lit(1.0)).otherwise(F.lit(0.0)),
+    # Set a 1.0 at each named position. The index list is the aggregate's input,
+    # so it is computed once per row; the lambdas only touch their own variables.
+    features = F.aggregate(
+        F.array_distinct(idx),
+        F.array_repeat(F.lit(0.0), w),
+        lambda acc, i: F.transform(acc, lambda x, j: F.when(j == i, F.lit(1.0)).otherwise(x)),
     )
     schema = T.StructType(
         [
