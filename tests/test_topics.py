@@ -42,8 +42,6 @@ def test_labelled_corpus_matches_sql(spark, medium):
 
 
 def test_clean_text_cases(spark):
-    from pyspark.sql import functions as F
-
     from weft.sources.posts import clean_text
 
     # made-up posts for the test

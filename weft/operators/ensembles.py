@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model, Pipeline, PipelineModel
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -73,5 +73,3 @@ def fit_stacked(train: DataFrame, base: Sequence[tuple[str, object]], meta: Logi
     partial.meta = meta.setFeaturesCol("__meta").setLabelCol(label).fit(meta_in)
     return partial
 
-
-__all__ = ["assembler", "with_weights", "confusion", "StackedModel", "fit_stacked", "Pipeline", "PipelineModel"]
