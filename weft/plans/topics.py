@@ -98,9 +98,21 @@ class Features:
         raw = counts_of(self.posts)
         split = self.posts.select("doc_id", "split", "label")
         train_ids = split.where(F.col("split") == "train").select("doc_id")
-        self.vocab = tf.fit_vocabulary(raw.join(train_ids, "doc_id", "left_semi"))
-        self.counts = tf.apply_vocabulary(raw, self.vocab)  # (term, doc_id, count, term_index)
+        self.train_counts_raw = raw.join(train_ids, "doc_id", "left_semi")
+        self.terms = self.train_counts_raw.select("term").distinct()
+        self.counts = raw.join(self.terms, "term", "left_semi")  # (doc_id, term, count), training terms only
         self.docs = split
+        self._vocab = None
+
+    @property
+    def vocab(self) -> DataFrame:
+        """``(term, term_index)``, numbered in code-point order (computed on first use)."""
+        if self._vocab is None:
+            self._vocab = tf.fit_vocabulary(self.train_counts_raw)
+        return self._vocab
+
+    def indexed_counts(self) -> DataFrame:
+        return self.counts.join(self.vocab, "term")
 
     def docs_of(self, name: str) -> DataFrame:
         return self.docs.where(F.col("split") == name).select("doc_id", "label")
@@ -112,7 +124,7 @@ class Features:
 def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of training-vocabulary terms in every post."""
     f = Features(spark, data_dir)
-    return f.counts.select("doc_id", "term", "term_index", F.col("count").cast("long"))
+    return f.indexed_counts().select("doc_id", "term", "term_index", F.col("count").cast("long"))
 
 
 def fixed_vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +146,7 @@ def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Features(spark, data_dir)
     # one aggregation over the three tagged inputs: posts, terms and non-zero cells
     posts = f.docs_of("train").select(F.lit(1).alias("r"), F.lit(None).cast("string").alias("t"), F.lit(0).alias("z"))
-    terms = f.vocab.select(F.lit(0).alias("r"), F.col("term").alias("t"), F.lit(0).alias("z"))
+    terms = f.terms.select(F.lit(0).alias("r"), F.col("term").alias("t"), F.lit(0).alias("z"))
     cells = f.counts_of("train").select(F.lit(0).alias("r"), F.lit(None).cast("string").alias("t"), F.lit(1).alias("z"))
     j = posts.unionByName(terms).unionByName(cells).agg(
         F.sum("r").alias("rows"), F.count("t").alias("vocabulary"), F.sum("z").alias("nonzeros"),
@@ -159,7 +171,7 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_predictions(f: Features, alphas=ALPHAS, split: str = "dev") -> DataFrame:
-    vocab_size = f.vocab.count()
+    vocab_size = f.terms.count()
     return classify.naive_bayes_predict(f.counts_of("train"), f.docs_of("train"), f.counts_of(split), f.docs_of(split), alphas, vocab_size)
 
 
