@@ -192,3 +192,13 @@ def test_batched_logistic_matches_newton(spark):
         p = s / s.sum()
         assert np.allclose(pred[i].probability, p, atol=1e-9)
         assert pred[i].prediction == int(np.argmax(p))
+
+
+def test_knn_chunking_does_not_change_neighbours(spark, medium):
+    from weft.operators.classify import knn_neighbours
+
+    f = topics.Features(spark, medium)
+    args = (f.counts_of("train"), f.docs_of("train"), f.counts_of("dev"), f.docs_of("dev"), 7)
+    small = {(r.doc_id, r.nn_rank): (r.train_id, r.d2) for r in knn_neighbours(*args, chunk_rows=5).collect()}
+    large = {(r.doc_id, r.nn_rank): (r.train_id, r.d2) for r in knn_neighbours(*args).collect()}
+    assert small == large
