@@ -151,7 +151,7 @@ def test_knn_finds_neighbours_sharing_no_term(spark):
     assert got == {1: 3, 2: 1, 3: 1}
 
 
-def _newton_reference(X, y, C, iters=50):
+def _newton_fit(X, y, C, iters=50):
     """Plain Newton's method on 0.5|w|^2 + C sum log(1 + exp(-y w.x))."""
     import numpy as np
 
@@ -184,7 +184,7 @@ def test_batched_logistic_matches_newton(spark):
     Xb = np.hstack([np.vstack([X, np.zeros((1, dim))]), np.ones((n + 1, 1))])
     yall = np.append(labels, 0)
     for k, (c, C) in enumerate(models):
-        ref = _newton_reference(Xb, np.where(yall == c, 1.0, -1.0), C)
+        ref = _newton_fit(Xb, np.where(yall == c, 1.0, -1.0), C)
         assert np.allclose(W[k], ref, atol=1e-5), (c, C)
     pred = {r.doc_id: r for r in predict_probabilities(rows, W[3:], [0, 1, 2]).collect()}
     for i in range(n + 1):

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_LOCAL_FALLBACK: str | None = None
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "weft") -> SparkSession:
@@ -35,15 +36,17 @@ def shared_dir(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh private folder, which
     is then registered as its checkpoint directory.
     """
+    sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        global _LOCAL_FALLBACK
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="weft-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if _LOCAL_FALLBACK is None:
+            _LOCAL_FALLBACK = tempfile.mkdtemp(prefix="weft-")
+        path = _LOCAL_FALLBACK
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 
