@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from weft.operators import ensembles as en
 from weft.operators import flights as fl
+from weft.operators.ranking import global_rank
 from weft.operators.sizing import bounded_broadcast
 from weft.session import fresh_dir, read_table
 
@@ -45,9 +46,17 @@ def index_table(train: DataFrame, columns=INDEXED_COLUMNS) -> DataFrame:
     counts = long.select("p.column_name", "p.value").where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("train_rows")
     )
-    # one window partition per indexed column, holding that column's distinct values
-    w = Window.partitionBy("column_name").orderBy(F.desc("train_rows"), F.asc("value"))
-    return counts.select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("index"), "train_rows")
+    # One global rank over (column, falling count, value), then each column's
+    # start is subtracted: no task ever holds all values of a column.
+    ranked = global_rank(counts, [F.asc("column_name"), F.desc("train_rows"), F.asc("value")], "__r")
+    sizes = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("__n"))
+    # one row per indexed column
+    starts = sizes.select(
+        "column_name", F.sum("__n").over(Window.orderBy("column_name").rowsBetween(Window.unboundedPreceding, -1)).alias("__start")
+    ).fillna(0, subset=["__start"])
+    return ranked.join(F.broadcast(starts), "column_name").select(
+        "column_name", "value", (F.col("__r") - F.col("__start") - 1).cast("int").alias("index"), "train_rows"
+    )
 
 
 def index_strings(spark: SparkSession, data_dir: str) -> DataFrame:
