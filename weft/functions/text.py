@@ -23,6 +23,7 @@ def _col(c: Column | str) -> Column:
 
 
 def drop_empty(tokens: Column) -> Column:
+    """The array without empty strings."""
     return F.filter(tokens, lambda t: t != F.lit(""))
 
 

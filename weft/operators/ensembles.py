@@ -30,6 +30,7 @@ def with_weights(df: DataFrame, weights: DataFrame, label: str = "label", out: s
 
 
 def confusion(pred: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
+    """Rows per (label, prediction), both as doubles."""
     return pred.groupBy(*by, F.col(label).cast("double").alias("label"), F.col(prediction).cast("double").alias("prediction")).agg(
         F.count(F.lit(1)).alias("count")
     )

@@ -84,6 +84,7 @@ TEST_END = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def not_cancelled_or_diverted(flights: DataFrame) -> DataFrame:
+    """Flights that were neither cancelled nor diverted."""
     return flights.where((F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0))
 
 
@@ -115,6 +116,7 @@ def is_test(c: str = "utc2H") -> Column:
 
 
 def split_label(c: str = "utc2H") -> Column:
+    """'train', 'test' or null from the UTC year of a timestamp."""
     return F.when(is_train(c), F.lit("train")).when(is_test(c), F.lit("test"))
 
 
@@ -124,10 +126,12 @@ def with_split(df: DataFrame, c: str = "utc2H") -> DataFrame:
 
 
 def threshold_flags(flights: DataFrame, columns=RECENT_DELAYS, threshold: float = 15) -> DataFrame:
+    """Each column beside a ``_binary`` flag for values over ``threshold``."""
     return flights.select(*columns, *[threshold_flag(c, threshold).alias(f"{c}_binary") for c in columns])
 
 
 def ordinal_bins(flights: DataFrame, columns=PREVIOUS_LEG_DELAYS) -> DataFrame:
+    """Each column beside its ``_binned`` ordinal class."""
     return flights.select(*columns, *[interval_bin(c).alias(f"{c}_binned") for c in columns])
 
 
@@ -186,6 +190,7 @@ def class_weights(train: DataFrame, label: str = "DEP_DEL15") -> DataFrame:
 
 
 def global_stats(flights: DataFrame, columns=DELAY_COLUMNS) -> DataFrame:
+    """One row: mean, max and min of each column over its non-null values."""
     aggs = []
     for c in columns:
         n = c.lower()
@@ -194,11 +199,13 @@ def global_stats(flights: DataFrame, columns=DELAY_COLUMNS) -> DataFrame:
 
 
 def route_counts(flights: DataFrame) -> DataFrame:
+    """Flights per route with a global rank (busiest first, ties by codes)."""
     counts = flights.groupBy("ORIGIN", "DEST").agg(F.count(F.lit(1)).alias("flights"))
     return global_rank(counts, [F.desc("flights"), F.asc("ORIGIN"), F.asc("DEST")], "rank")
 
 
 def route_means(flights: DataFrame, columns=DELAY_COLUMNS) -> DataFrame:
+    """Flights and mean delays per route."""
     return flights.groupBy("ORIGIN", "DEST").agg(
         F.count(F.lit(1)).alias("flights"), *[F.avg(c).alias(f"mean_{c.lower()}") for c in columns]
     )
@@ -221,10 +228,12 @@ def period_means(flights: DataFrame, columns=PERIOD_DELAYS) -> DataFrame:
 
 
 def non_null_counts(flights: DataFrame, columns=PERIOD_DELAYS) -> DataFrame:
+    """Non-null values of each column per origin and quarter."""
     return flights.groupBy("ORIGIN", "QUARTER").agg(*[F.count(c).alias(f"{c.lower()}_values") for c in columns])
 
 
 def conditional_counts(flights: DataFrame) -> DataFrame:
+    """Delayed, and delayed-and-diverted, flights per origin and month; nulls never count."""
     delayed = F.col("DEP_DEL15") == 1
     return flights.groupBy("ORIGIN", "MONTH").agg(
         F.count_if(F.coalesce(delayed, F.lit(False))).alias("delayed"),

@@ -36,6 +36,7 @@ def _flights(spark, data_dir):
 
 
 def training_rows(flights: DataFrame) -> DataFrame:
+    """Usable flights of the training years (UTC year of utc2H up to 2017)."""
     return fl.not_cancelled_or_diverted(flights).where(fl.is_train())
 
 

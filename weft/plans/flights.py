@@ -12,6 +12,7 @@ SELECT_EXCLUDE = ("DEP_DEL15", "DEP_DELAY", "utc", "utc2H")
 
 
 def flights_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw flight table."""
     return read_table(spark, data_dir, "flights")
 
 
@@ -53,30 +54,37 @@ def tree_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, maximum and minimum of the seven delay columns over all flights, in one row."""
     return fl.global_stats(flights_table(spark, data_dir))
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per (ORIGIN, DEST), ranked from busiest to quietest, ties by code."""
     return fl.route_counts(flights_table(spark, data_dir))
 
 
 def period_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delays by origin and quarter, origin and month, and route and month."""
     return fl.period_means(flights_table(spark, data_dir))
 
 
 def non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null delay values per origin and quarter."""
     return fl.non_null_counts(flights_table(spark, data_dir))
 
 
 def conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delayed, and delayed-and-diverted, flights per origin and month."""
     return fl.conditional_counts(flights_table(spark, data_dir))
 
 
 def cause_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure delay overall and beside weather and NAS causes, at three groupings."""
     return fl.cause_means(flights_table(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count of every column of the flight table."""
     return fl.null_profile(flights_table(spark, data_dir))
 
 

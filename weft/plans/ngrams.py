@@ -80,6 +80,7 @@ stripes AS (SELECT term, list_sort(list(neighbor)) AS neighbors FROM edges GROUP
 
 
 def stripes_sql(n_total: int = N_TOTAL, n_basis: int = N_BASIS, stop: str = STOPWORDS) -> str:
+    """DuckDB form of the stripes for a vocabulary size, basis size and stopword list."""
     return VALID_NGRAMS_SQL + _STRIPES_SQL_TAIL.format(stop=stop, n_total=n_total, cut=n_total - n_basis)
 
 
@@ -111,10 +112,12 @@ FROM scored
 
 
 def valid_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed, valid weighted n-gram lines."""
     return scan_ngram_lines(read_table(spark, data_dir, "ngram_lines")).valid
 
 
 def stopwords(spark: SparkSession, data_dir: str, list_name: str = STOPWORDS) -> DataFrame:
+    """The words of one stopword list."""
     return stopword_list(read_table(spark, data_dir, "stop_words"), list_name)
 
 
@@ -134,6 +137,7 @@ def neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary(spark: SparkSession, data_dir: str, n_total: int = N_TOTAL, n_basis: int = N_BASIS) -> DataFrame:
+    """Vocabulary with rank and basis flag for the given sizes."""
     return co.vocabulary_basis(valid_ngrams(spark, data_dir), stopwords(spark, data_dir), n_total, n_basis)
 
 
@@ -143,6 +147,7 @@ def vocabulary_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stripes(spark: SparkSession, data_dir: str, n_total: int = N_TOTAL, n_basis: int = N_BASIS) -> DataFrame:
+    """Basis stripes of the vocabulary for the given sizes."""
     ngrams = valid_ngrams(spark, data_dir)
     vocab = co.vocabulary_basis(ngrams, stopwords(spark, data_dir), n_total, n_basis)
     return co.basis_stripes(ngrams, vocab, vocabulary_rows=n_total)

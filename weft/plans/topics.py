@@ -20,6 +20,7 @@ FIRST_POSTS = 5
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All posts, cleaned."""
     return clean_posts(read_table(spark, data_dir, "posts"))
 
 
@@ -171,11 +172,13 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_predictions(f: Features, alphas=ALPHAS, split: str = "dev") -> DataFrame:
+    """Naive Bayes predictions of one split for the given smoothing values."""
     vocab_size = f.terms.count()
     return classify.naive_bayes_predict(f.counts_of("train"), f.docs_of("train"), f.counts_of(split), f.docs_of(split), alphas, vocab_size)
 
 
 def knn_predictions(f: Features, ks=KS, split: str = "dev") -> DataFrame:
+    """Nearest-neighbour predictions of one split for the given k values."""
     return classify.knn_predict(f.counts_of("train"), f.docs_of("train"), f.counts_of(split), f.docs_of(split), ks)
 
 

@@ -16,6 +16,7 @@ from weft.functions.text import WHITESPACE_RUN, drop_empty
 
 
 class Scan(NamedTuple):
+    """Valid rows and the quarantined lines with a reason."""
     valid: DataFrame
     quarantine: DataFrame
 

@@ -31,6 +31,7 @@ def write_vocabulary(vocab: DataFrame, path: str) -> None:
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved vocabulary with its fixed schema."""
     return spark.read.schema(VOCABULARY_SCHEMA).parquet(path)
 
 
@@ -59,12 +60,15 @@ def parse_stripe_lines(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def read_stripes_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read stripe text lines back into ``(term, neighbors)``."""
     return parse_stripe_lines(spark.read.text(path))
 
 
 def write_stripes(stripes: DataFrame, path: str) -> None:
+    """Write stripes as Parquet, replacing earlier ones."""
     stripes.select([F.col(f.name).cast(f.dataType) for f in STRIPE_SCHEMA.fields]).write.mode("overwrite").parquet(path)
 
 
 def read_stripes(spark: SparkSession, path: str) -> DataFrame:
+    """Read stripes written by :func:`write_stripes`."""
     return spark.read.schema(STRIPE_SCHEMA).parquet(path)

@@ -125,4 +125,5 @@ def run_post_scoring(
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
+    """The predictions written by every scored micro-batch."""
     return spark.read.parquet(output).select("doc_id", "label", "prediction")
