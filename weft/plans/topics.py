@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weft.functions import text as tx
 from weft.operators import classify, evaluate
 from weft.operators import textfeatures as tf
-from weft.session import read_table
+from weft.session import checkpointed, read_table
 from weft.sources.posts import labelled_corpus as clean_posts
 from weft.sources.posts import stopword_list
 
@@ -96,8 +96,10 @@ class Features:
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, posts: DataFrame | None = None):
         self.posts = posts if posts is not None else corpus(spark, data_dir)
-        raw = counts_of(self.posts)
-        split = self.posts.select("doc_id", "split", "label")
+        # Cleaning and tokenising are the costly part; every model below reads
+        # these counts several times, so they are materialised once.
+        raw = checkpointed(counts_of(self.posts))
+        split = checkpointed(self.posts.select("doc_id", "split", "label"))
         train_ids = split.where(F.col("split") == "train").select("doc_id")
         self.train_counts_raw = raw.join(train_ids, "doc_id", "left_semi")
         self.terms = self.train_counts_raw.select("term").distinct()
