@@ -410,7 +410,8 @@ class Design:
         from weft.operators.ovr_solver import sparse_rows
 
         self.posts = posts
-        docs = posts.select("doc_id", "label", "split")
+        long_df = checkpointed(long_df)  # read by the vocabulary, both splits and the fit
+        docs = checkpointed(posts.select("doc_id", "label", "split"))
         train_ids = docs.where(F.col("split") == "train").select("doc_id")
         self.vocab = tf.fit_vocabulary(long_df.join(train_ids, "doc_id", "left_semi"))
         self.dim = self.vocab.count()
