@@ -29,8 +29,11 @@ def test_route_delays_survive_restart(spark, medium):
     for f in files[2:]:
         os.link(os.path.join(folder, f), os.path.join(staged, f))
     jobs.run_route_delays(spark, staged, "flights-*.parquet", f"{work}/cp", f"{work}/out")
-    got = rows_of(spark.read.parquet(f"{work}/out"))
+    got = rows_of(jobs.latest_values(spark, f"{work}/out", ["ORIGIN", "DEST", "YEAR", "MONTH"]))
     assert_same_rows(got, duck(streams.STREAMING_ROUTE_DELAYS_SQL, medium))
+    # the second run wrote only the groups its files touched
+    first, second = sorted(os.listdir(f"{work}/out"))[:2]
+    assert spark.read.parquet(f"{work}/out/{second}").count() < len(got)
 
 
 def test_word_counts_survive_restart(spark, medium):
@@ -43,7 +46,7 @@ def test_word_counts_survive_restart(spark, medium):
     for f in files[1:]:
         os.link(os.path.join(folder, f), os.path.join(staged, f))
     jobs.run_word_counts(spark, staged, "ngram_lines-*.parquet", f"{work}/cp", f"{work}/out", f"{work}/bad")
-    assert_same_rows(rows_of(spark.read.parquet(f"{work}/out")), duck(streams.STREAMING_WORD_COUNTS_SQL, medium))
+    assert_same_rows(rows_of(jobs.latest_values(spark, f"{work}/out", ["word"])), duck(streams.STREAMING_WORD_COUNTS_SQL, medium))
     bad = spark.read.parquet(f"{work}/bad").count()
     good = duck("SELECT count(*) FROM (" + __import__("weft.plans.ngrams", fromlist=["x"]).NGRAM_SCAN_SQL + ")", medium)[0][0]
     total = duck("SELECT count(*) FROM ngram_lines", medium)[0][0]

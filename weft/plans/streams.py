@@ -13,14 +13,14 @@ def streaming_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-route monthly delay counts maintained by a restartable stream over flights."""
     work = fresh_dir(spark, "route_delays")
     jobs.run_route_delays(spark, data_dir, "flights.parquet", f"{work}/checkpoint", f"{work}/counts")
-    return spark.read.parquet(f"{work}/counts")
+    return jobs.latest_values(spark, f"{work}/counts", ["ORIGIN", "DEST", "YEAR", "MONTH"])
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted word totals maintained by a restartable stream over n-gram lines."""
     work = fresh_dir(spark, "word_counts")
     jobs.run_word_counts(spark, data_dir, "ngram_lines.parquet", f"{work}/checkpoint", f"{work}/totals", f"{work}/quarantine")
-    return spark.read.parquet(f"{work}/totals")
+    return jobs.latest_values(spark, f"{work}/totals", ["word"])
 
 
 def streaming_post_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Incremental versions of three batch queries.
 
 * Route delays: a stateful streaming aggregation (no watermark, so rows that
-  arrive late still update their group); after every micro-batch the complete
-  result replaces the output table.
-* Word counts: parsed n-gram lines feed a streaming aggregation; unparseable
-  lines go to an append-only quarantine through the exactly-once file sink.
+  arrive late still update their group). Each micro-batch writes only the
+  groups it changed (update mode) to its own folder of an update log; the
+  current table is the latest update of every group.
+* Word counts: parsed n-gram lines feed the same kind of aggregation and update
+  log; unparseable lines go to an append-only quarantine through the
+  exactly-once file sink.
 * Post scoring: a naive Bayes model fitted once is saved, reloaded when the
   stream starts, and applied to each micro-batch of test posts; each batch's
   predictions are written to their own folder, so replaying a batch after a
@@ -37,13 +39,24 @@ def _source(spark: SparkSession, folder: str, file_glob: str, files_per_batch: i
     )
 
 
-def _replace_table(path: str):
+def _log_updates(path: str):
+    """Write a micro-batch's changed groups to ``path/batch=<id>`` (a replayed
+    batch overwrites its own folder, so nothing is counted twice)."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
 
+def latest_values(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current table behind an update log: each key's row from its latest batch."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
 def route_delay_counts(flights: DataFrame) -> DataFrame:
     """Per route and month: flights, delayed, cancelled and mean departure delay."""
     return flights.groupBy("ORIGIN", "DEST", "YEAR", "MONTH").agg(
@@ -58,9 +71,9 @@ def run_route_delays(spark: SparkSession, folder: str, file_glob: str, checkpoin
     """Process every flight file available now, then stop; rerun to pick up new files."""
     counts = route_delay_counts(_source(spark, folder, file_glob))
     q = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_table(output))
+        .foreachBatch(_log_updates(output))
         .trigger(availableNow=True)
         .start()
     )
@@ -76,9 +89,9 @@ def run_word_counts(spark: SparkSession, folder: str, file_glob: str, checkpoint
         .agg(F.sum("count").cast("long").alias("total"))
     )
     q1 = (
-        totals.writeStream.outputMode("complete")
+        totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/totals")
-        .foreachBatch(_replace_table(output))
+        .foreachBatch(_log_updates(output))
         .trigger(availableNow=True)
         .start()
     )
