@@ -70,3 +70,13 @@ def test_fill_nulls_leaves_no_numeric_or_string_null(spark, odd):
     assert all(row[c] == 0 for c in checked)
     assert df.count() == flights.flights_table(spark, odd).count()
     assert df.where(F.col("ORIGIN_TS_2H") == -1).count() == flights.flights_table(spark, odd).where("ORIGIN_TS_2H is null").count()
+
+
+def test_delay_profile_side_tables(spark, medium, tmp_path):
+    from weft.session import read_table
+
+    out = str(tmp_path / "profile")
+    flights.run_delay_profile(spark, read_table(spark, medium, "flights"), out)
+    assert_same_rows(rows_of(spark.read.parquet(out + "/route_counts")), duck(flights.ROUTE_COUNTS_SQL, medium))
+    assert_same_rows(rows_of(spark.read.parquet(out + "/cause_means")), duck(flights.CAUSE_MEANS_SQL, medium))
+    assert_same_rows(rows_of(spark.read.parquet(out + "/null_profile")), duck(flights.NULL_PROFILE_SQL, medium))

@@ -201,7 +201,12 @@ def global_stats(flights: DataFrame, columns=DELAY_COLUMNS) -> DataFrame:
 def route_counts(flights: DataFrame) -> DataFrame:
     """Flights per route with a global rank (busiest first, ties by codes)."""
     counts = flights.groupBy("ORIGIN", "DEST").agg(F.count(F.lit(1)).alias("flights"))
-    return global_rank(counts, [F.desc("flights"), F.asc("ORIGIN"), F.asc("DEST")], "rank")
+    return global_rank_routes(counts)
+
+
+def global_rank_routes(counts: DataFrame) -> DataFrame:
+    """``(ORIGIN, DEST, flights, rank)`` from per-route counts."""
+    return global_rank(counts.select("ORIGIN", "DEST", "flights"), [F.desc("flights"), F.asc("ORIGIN"), F.asc("DEST")], "rank")
 
 
 def route_means(flights: DataFrame, columns=DELAY_COLUMNS) -> DataFrame:

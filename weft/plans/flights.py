@@ -102,10 +102,12 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_delay_profile(spark: SparkSession, flights: DataFrame, out_dir: str) -> DataFrame:
     """Write every delay profile as its own table and return the per-route means."""
+    fl.route_means(flights).write.mode("overwrite").parquet(f"{out_dir}/route_means")
+    route_means = spark.read.parquet(f"{out_dir}/route_means")
     tables = {
         "global_stats": fl.global_stats(flights),
-        "route_counts": fl.route_counts(flights),
-        "route_means": fl.route_means(flights),
+        # ranked from the written per-route table: one row per route, no second scan of flights
+        "route_counts": fl.global_rank_routes(route_means),
         "period_means": fl.period_means(flights),
         "conditional_counts": fl.conditional_counts(flights),
         "cause_means": fl.cause_means(flights),
@@ -113,7 +115,7 @@ def run_delay_profile(spark: SparkSession, flights: DataFrame, out_dir: str) ->
     }
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    return spark.read.parquet(f"{out_dir}/route_means")
+    return route_means
 
 
 def flight_delay_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
