@@ -80,8 +80,9 @@ def test_normalize_text(spark, medium):
 
     from weft.functions.text import normalize_words
 
-    df = spark.createDataFrame([Row(t="Hello_World 2024!"), Row(t=""), Row(t="!!! ,,")])
-    assert [r[0] for r in df.select(normalize_words("t")).collect()] == [" hell worl nnnn", "", ""]
+    # a superscript two is a number but not a decimal digit; the Arabic-Indic three is a decimal digit
+    df = spark.createDataFrame([Row(t="Hello_World 2024!"), Row(t=""), Row(t="!!! ,,"), Row(t="x\u00b2 \u0663")])
+    assert [r[0] for r in df.select(normalize_words("t")).collect()] == [" hell worl nnnn", "", "", " x\u00b2 n"]
     clean = {r.doc_id: r.clean_text for r in topics.labelled_corpus(spark, medium).collect()}
 
     def by_hand(s):

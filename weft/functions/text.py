@@ -65,7 +65,7 @@ def normalize_words(text: Column | str, width: int = 4) -> Column:
     ``width`` characters, each written after one space (so a non-empty result starts
     with a space)."""
     s = F.lower(_col(text))
-    s = F.regexp_replace(s, r"\p{N}", "n")
+    s = F.regexp_replace(s, r"\p{Nd}", "n")
     s = F.regexp_replace(s, r"[^\p{L}\p{N}_]", " ")
     s = F.regexp_replace(s, "_", " ")
     words = F.transform(drop_empty(F.split(s, WHITESPACE_RUN, -1)), lambda w: F.substring(w, 1, width))
