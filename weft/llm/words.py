@@ -55,12 +55,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and the index of the text it is in."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word in order: its hash, the index of its text, and a hash of its last two bytes."""
     data, offsets = text_bytes(texts)
     inside = ~_WHITE[data]
     if not inside.any():
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     heads = offsets[:-1][offsets[:-1] < len(data)]
@@ -73,7 +73,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
     hashes = np.add.reduceat(BYTE_VALUES[letters] * powers[place], first)
-    return mixed(hashes), np.searchsorted(offsets, np.flatnonzero(begins), side="right") - 1
+    last = first + lengths - 1
+    endings = BYTE_VALUES[letters[last]] + np.where(lengths > 1, BYTE_VALUES[letters[last - 1]] * _STEP, np.uint64(0))
+    return mixed(hashes), np.searchsorted(offsets, np.flatnonzero(begins), side="right") - 1, mixed(endings)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +84,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer words has its whole word sequence as its only shingle, and
     one without words has none. Sorted by text, then by value.
     """
-    words, owner = word_hashes(texts)
+    words, owner, _ = word_hashes(texts)
     total, n = np.zeros(len(words), np.uint64), len(words)
     whole = np.ones(n, bool)
     for i in range(min(size, n)):
