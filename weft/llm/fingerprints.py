@@ -102,8 +102,10 @@ def with_following(docs: DataFrame, tasks: int) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), (-F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300))).alias("order"))
     cuts = sorted(set(docs.approxQuantile("order", [i / tasks for i in range(1, tasks)], 0.1 / tasks))) if tasks > 1 else []
-    runs = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="order", outputCol="run")
-    docs = runs.transform(docs)
+    if cuts:
+        docs = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="order", outputCol="run").transform(docs)
+    else:
+        docs = docs.withColumn("run", F.lit(0.0))
     firsts = docs.groupBy("run").agg(F.min("order").alias("order")).orderBy("run").collect()  # one row per run
     closes = [(now["order"], before["run"]) for before, now in zip(firsts, firsts[1:] + firsts[:1])]
     if not closes:

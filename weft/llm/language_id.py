@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from weft.session import read_table, ship_package
 
 UNKNOWN = "und"
+SHORT = 100
 RESULT = "lang string, score double, rejected boolean"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -51,15 +52,17 @@ def learn_dictionaries(
     return {k: texts[k] for k in sorted(texts, key=lambda k: (-sizes[k], k))}
 
 
-def predict_language(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0.0, level: int = 9) -> Column:
+def predict_language(text: Column, dictionaries: dict[str, bytes], min_margin: float = 0.01, level: int = 9) -> Column:
     """A struct with the language of ``text``, a score and whether it is rejected.
 
     ``score`` is the margin: the share by which the best language compresses
     better than the runner-up, 0 to 1. A text is rejected when its margin is
-    not above ``min_margin``; its ``lang`` still names the best guess. Equal
-    sizes go to the language met most often in training. A null text or one
-    without letters is ``und``, with score 0, and rejected. With a single known
-    language there is no runner-up and the score is 1.
+    below ``min_margin``; its ``lang`` still names the best guess. Texts that
+    compress to less than ``SHORT`` bytes are not rejected, as a single byte
+    decides their margin. Equal sizes go to the language met most often in
+    training. A null text or one without letters is ``und``, with score 0, and
+    rejected. With a single known language there is no runner-up and the score
+    is 1.
     """
 
     @F.pandas_udf(RESULT)
@@ -86,7 +89,7 @@ def _smallest(letters: bytes, coders: list, min_margin: float) -> tuple[str, flo
     best = min(range(len(sizes)), key=sizes.__getitem__)
     others = sizes[:best] + sizes[best + 1 :]
     margin = (min(others) - sizes[best]) / min(others) if others else 1.0
-    return coders[best][0], margin, margin <= min_margin
+    return coders[best][0], margin, margin < min_margin and sizes[best] >= SHORT
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,14 +117,16 @@ class PieceEncoder:
     def _mapped(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
         parts, origin, at = [], [], 0
         while at < len(source):
-            length, new = self.map.longest(source, at) or (0, b"")
-            if not length:
+            if found := self.map.longest(source, at):
+                length, new = found
+                origin += [at] * len(new)
+            else:
                 length = 1
                 while at + length < len(source) and source[at + length] & 0xC0 == 0x80:
                     length += 1
                 new = source[at : at + length]
+                origin += range(at, at + length)
             parts.append(new)
-            origin += [at] * len(new)
             at += length
         return np.frombuffer(b"".join(parts), np.uint8), np.array(origin, np.int64)
 
