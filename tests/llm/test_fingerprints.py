@@ -29,6 +29,11 @@ def test_runs_and_odd_rows(spark):
     for tasks in (1, 4, 50):
         found = {r.doc_id: (r.n_chars, r.edited_sha256) for r in compare_with_edits(table, tasks).collect()}
         assert found == expected_edits(docs)
+    same = spark.createDataFrame([(i, "one text") for i in range(30)], "doc_id long, text string")
+    assert {r.near_next for r in compare_with_edits(same, 9).collect()} == {1.0}
+    halves = spark.createDataFrame([(i, "one text" if i < 15 else "another") for i in range(30)], "doc_id long, text string")
+    # only where the halves meet, and from the last row to the first
+    assert sorted(r.doc_id for r in compare_with_edits(halves, 9).collect() if r.near_next == 0) == [0, 15]
     odd = spark.createDataFrame([(1, None), (1, "abc"), (None, "abc"), (2, "")], "doc_id long, text string")
     assert compare_with_edits(odd, 3).count() == 4
     assert [r.near_next for r in compare_with_edits(odd.limit(1), 3).collect()] == [1.0]

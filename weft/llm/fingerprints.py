@@ -149,7 +149,9 @@ def compare_with_edits(docs: DataFrame, tasks: int) -> DataFrame:
 def _compared(pairs: list[tuple]) -> pd.DataFrame:
     edited = [text[: len(text) - len(text) // 3] + after[: len(text) // 3] for _, text, after in pairs]
     own, other = sketches([text for _, text, _ in pairs]), sketches(edited)
-    following = own[1:] + sketches([pairs[-1][2]])
+    # mostly the next row's own sketch, but for the end of a run
+    following = [b if after == text else sketches([after])[0] for (_, _, after), (_, text, _), b in zip(pairs, pairs[1:], own[1:])]
+    following += sketches([pairs[-1][2]])
     return pd.DataFrame(
         {
             "doc_id": pd.array([i for i, _, _ in pairs], "Int64"),
