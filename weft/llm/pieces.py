@@ -8,6 +8,7 @@ normalised text, and each piece is projected back to a span of source bytes.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
@@ -72,7 +73,7 @@ class Encoded(NamedTuple):
 class PieceEncoder:
     """Encodes exactly as the library does with the same model, and adds spans."""
 
-    MOST_SEGMENTS = 400_000
+    MOST_SEGMENTS = 600_000
 
     def __init__(self, model: bytes) -> None:
         self.full = SentencePieceProcessor(model_proto=model)
@@ -156,11 +157,17 @@ class PieceEncoder:
         return np.array([len(normal[p.begin : p.end].encode()) for p in pieces])
 
 
+@functools.cache
+def piece_encoder(model: bytes) -> PieceEncoder:
+    """One encoder for all tasks of a Python process, so segments stay known between them."""
+    return PieceEncoder(model)
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """A struct with the ids of each text and the source bytes [start, end) of each piece."""
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         for texts in batches:
             yield pd.DataFrame([encoder.encode(t) for t in texts], columns=["ids", "starts", "ends"])
 
@@ -175,7 +182,7 @@ def piece_digests(text: Column, model: bytes) -> Column:
     """
 
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         names = [str(i) for i in range(encoder.full.get_piece_size())]
         for texts in batches:
             rows = []
