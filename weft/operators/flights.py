@@ -34,39 +34,45 @@ RECENT_DELAYS = (
     "inbound_delay_2H",
     "inbound_delay_4H",
 )
-PREVIOUS_LEG_DELAYS = tuple(f"prev_dep_delay_fair_{i}" for i in range(1, 6)) + tuple(
-    f"prev_arr_delay_fair_{i}" for i in range(1, 6)
+PREVIOUS_LEG_DELAYS = (
+    "prev_dep_delay_fair_1", "prev_dep_delay_fair_2", "prev_dep_delay_fair_3", "prev_dep_delay_fair_4",
+    "prev_dep_delay_fair_5", "prev_arr_delay_fair_1", "prev_arr_delay_fair_2", "prev_arr_delay_fair_3",
+    "prev_arr_delay_fair_4", "prev_arr_delay_fair_5",
+)
+WEATHER_2H = (
+    "ORIGIN_TS_2H", "ORIGIN_ICE_2H", "ORIGIN_SNOW_2H", "ORIGIN_FOG_2H", "DEST_TS_2H", "DEST_ICE_2H", "DEST_SNOW_2H",
+    "DEST_FOG_2H",
+)
+DELAY_STATES = (
+    "delay_state_2018_2H", "delay_state_2017_2H", "delay_state_2016_2H", "delay_state_2015_2H",
+    "delay_state_2018_4H", "delay_state_2017_4H", "delay_state_2016_4H", "delay_state_2015_4H",
 )
-WEATHER_2H = tuple(f"{side}_{kind}_2H" for side in ("ORIGIN", "DEST") for kind in ("TS", "ICE", "SNOW", "FOG"))
-DELAY_STATES = tuple(f"delay_state_{y}_{h}" for h in ("2H", "4H") for y in (2018, 2017, 2016, 2015))
 
 # Columns kept for modelling, in this order.
 MODEL_COLUMNS = (
-    ("utc2H", "OP_CARRIER_FL_NUM", "OP_UNIQUE_CARRIER", "YEAR", "MONTH", "DAY_OF_WEEK", "QUARTER", "DAY_OF_MONTH")
-    + ("DISTANCE_GROUP", "dep_hour")
-    + tuple(f"{side}_{kind}_2H" for side in ("ORIGIN", "DEST") for kind in ("TS", "ICE", "SNOW", "FOG"))
-    + tuple(f"{side}_{kind}_4H" for side in ("ORIGIN", "DEST") for kind in ("TS", "ICE", "SNOW", "FOG"))
-    + ("od_median_delay_2H", "od_median_delay_4H")
-    + DELAY_STATES
-    + ("outbound_delay_2H", "outbound_delay_4H", "inbound_delay_2H", "inbound_delay_4H")
-    + ("origin_pagerank", "dest_pagerank", "prev_dep_delay_fair_1", "mean_prev_dep_delay", "DEP_DEL15")
+    "utc2H", "OP_CARRIER_FL_NUM", "OP_UNIQUE_CARRIER", "YEAR", "MONTH", "DAY_OF_WEEK", "QUARTER", "DAY_OF_MONTH",
+    "DISTANCE_GROUP", "dep_hour", "ORIGIN_TS_2H", "ORIGIN_ICE_2H", "ORIGIN_SNOW_2H", "ORIGIN_FOG_2H", "DEST_TS_2H",
+    "DEST_ICE_2H", "DEST_SNOW_2H", "DEST_FOG_2H", "ORIGIN_TS_4H", "ORIGIN_ICE_4H", "ORIGIN_SNOW_4H", "ORIGIN_FOG_4H",
+    "DEST_TS_4H", "DEST_ICE_4H", "DEST_SNOW_4H", "DEST_FOG_4H", "od_median_delay_2H", "od_median_delay_4H",
+    "delay_state_2018_2H", "delay_state_2017_2H", "delay_state_2016_2H", "delay_state_2015_2H",
+    "delay_state_2018_4H", "delay_state_2017_4H", "delay_state_2016_4H", "delay_state_2015_4H", "outbound_delay_2H",
+    "outbound_delay_4H", "inbound_delay_2H", "inbound_delay_4H", "origin_pagerank", "dest_pagerank",
+    "prev_dep_delay_fair_1", "mean_prev_dep_delay", "DEP_DEL15",
 )
 
 # The 15 stacking features, in vector order; the od median delay enters as a 0/1 flag.
 STACKING_FEATURES = (
-    ("MONTH", "DAY_OF_WEEK", "dep_hour")
-    + ("DEST_TS_2H", "DEST_ICE_2H", "DEST_SNOW_2H", "DEST_FOG_2H")
-    + ("ORIGIN_TS_2H", "ORIGIN_ICE_2H", "ORIGIN_SNOW_2H", "ORIGIN_FOG_2H")
-    + ("od_median_delay_2H_binary", "delay_state_2017_2H", "outbound_delay_2H", "inbound_delay_2H")
+    "MONTH", "DAY_OF_WEEK", "dep_hour", "DEST_TS_2H", "DEST_ICE_2H", "DEST_SNOW_2H", "DEST_FOG_2H", "ORIGIN_TS_2H",
+    "ORIGIN_ICE_2H", "ORIGIN_SNOW_2H", "ORIGIN_FOG_2H", "od_median_delay_2H_binary", "delay_state_2017_2H",
+    "outbound_delay_2H", "inbound_delay_2H",
 )
 
 # The 22 features of the boosted stacking model, in vector order.
 BOOSTED_FEATURES = (
-    ("MONTH", "DAY_OF_WEEK", "YEAR")
-    + WEATHER_2H
-    + ("od_median_delay_2H", "delay_state_2018_2H", "delay_state_2017_2H", "delay_state_2016_2H", "delay_state_2015_2H")
-    + ("outbound_delay_2H", "inbound_delay_2H", "origin_pagerank", "dest_pagerank")
-    + ("prev_dep_delay_fair_1", "mean_prev_dep_delay")
+    "MONTH", "DAY_OF_WEEK", "YEAR", "ORIGIN_TS_2H", "ORIGIN_ICE_2H", "ORIGIN_SNOW_2H", "ORIGIN_FOG_2H", "DEST_TS_2H",
+    "DEST_ICE_2H", "DEST_SNOW_2H", "DEST_FOG_2H", "od_median_delay_2H", "delay_state_2018_2H", "delay_state_2017_2H",
+    "delay_state_2016_2H", "delay_state_2015_2H", "outbound_delay_2H", "inbound_delay_2H", "origin_pagerank",
+    "dest_pagerank", "prev_dep_delay_fair_1", "mean_prev_dep_delay",
 )
 
 # The 33 tree features ('all'); 'no_weather' drops the eight 2-hour weather columns.
@@ -91,7 +97,7 @@ def not_cancelled_or_diverted(flights: DataFrame) -> DataFrame:
 def fill_numeric_nulls(df: DataFrame, value: int = 0) -> DataFrame:
     """Nulls in numeric columns become ``value``; strings and timestamps stay."""
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-    return df.fillna(value, subset=numeric)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value).cast(df.schema[c].dataType)) for c in numeric})
 
 
 def usable_flights(flights: DataFrame) -> DataFrame:
@@ -152,7 +158,7 @@ def condition_flags(flights: DataFrame) -> DataFrame:
 def tree_feature_rows(flights: DataFrame) -> DataFrame:
     """Labelled rows with weather and delay-state nulls as -1 and previous-leg delays binned."""
     df = flights.where(F.col("DEP_DEL15").isNotNull())
-    df = df.fillna(-1, subset=list(TREE_FILLED))
+    df = df.withColumns({c: F.coalesce(F.col(c), F.lit(-1)) for c in TREE_FILLED})
     binned = [interval_bin(c).alias(f"{c}_binned") for c in PREVIOUS_LEG_DELAYS]
     return df.select("DEP_DEL15", *TREE_BASE, *TREE_FILLED, *binned)
 
