@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import Row
 
 from tests.conftest import assert_same_rows, duck, rows_of
@@ -129,11 +131,16 @@ def test_synonym_detection_job_matches_sql_and_reuses_vocabulary(spark, medium,
     assert_same_rows(got, duck(sql, medium))
     for r in got:
         assert r[6] <= r[8] + 1e-12 <= r[5] + 2e-12 <= r[7] + 3e-12
-    # a rerun with other parameters still uses the saved vocabulary
-    again = rows_of(run_synonym_detection(spark, lines, stop, out, 50, 5))
-    assert_same_rows(again, got)
     report = spark.read.parquet(out + "/report")
     assert report.where("which = 'top'").count() == min(20, len(got))
+    saved = sorted(os.listdir(out + "/vocabulary"))
+    assert_same_rows(rows_of(run_synonym_detection(spark, lines, stop, out, 1000, 100)), got)
+    assert sorted(os.listdir(out + "/vocabulary")) == saved
+    # other lines or parameters give the result of a fresh run
+    for changed, sizes in ((lines, (50, 5)), (lines.where("crc32(line) % 2 = 0"), (50, 5))):
+        again = rows_of(run_synonym_detection(spark, changed, stop, out, *sizes))
+        fresh = rows_of(run_synonym_detection(spark, changed, stop, str(tmp_path / f"fresh{changed.count()}"), *sizes))
+        assert_same_rows(again, fresh)
 
 
 def test_sample_counts_size_and_membership(spark, medium):
@@ -203,3 +210,10 @@ def test_approximations_within_bounds(spark, medium):
 
 def test_top_bottom_k_matches_sql(spark, medium):
     assert_same_rows(rows_of(ngrams.top_bottom_k(spark, medium)), duck(ngrams.TOP_BOTTOM_K_SQL, medium))
+
+
+def test_counts_with_a_carriage_return_are_rejected(spark):
+    rows = [("f", "a b\t5\t1\t1"), ("f", "a b\t5\t1\t1\r"), ("f", "a b\t5\r\t1\t1"), ("f", "\t5\t1\t1"), ("f", "a")]
+    scan = scan_ngram_lines(spark.createDataFrame(rows, "source_file string, line string"))
+    assert [r.ngram for r in scan.valid.collect()] == ["a b"]
+    assert sorted(r.reason for r in scan.quarantine.collect()) == ["fields", "ngram", "number", "number"]

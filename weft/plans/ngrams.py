@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import cooccurrence as co
-from weft.session import read_table
+from weft.session import checkpointed, fresh_dir, read_table
 from weft.sources.lines import scan_ngram_lines
 from weft.sources.posts import stopword_list
 
@@ -122,8 +122,8 @@ def stopwords(spark: SparkSession, data_dir: str, list_name: str = STOPWORDS) ->
 
 
 def ngram_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid weighted n-gram records (the quarantine is written by the jobs)."""
-    return valid_ngrams(spark, data_dir)
+    """Valid weighted n-gram records; other lines are written to a quarantine."""
+    return scan_ngram_lines(read_table(spark, data_dir, "ngram_lines")).kept(fresh_dir(spark, "ngram_scan"))
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,11 +243,10 @@ def ranking_overlap(spark: SparkSession, data_dir: str, size: int = OVERLAP_SIZE
 
 def vocabulary_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vocabulary to a fresh folder (twice, the second replacing the first) and read it back."""
-    from weft.session import fresh_dir
     from weft.sources.storage import read_vocabulary, write_vocabulary
 
     path = fresh_dir(spark, "vocabulary")
-    vocab = vocabulary(spark, data_dir)
+    vocab = checkpointed(vocabulary(spark, data_dir))
     write_vocabulary(vocab, path)
     write_vocabulary(vocab, path)
     return read_vocabulary(spark, path)
@@ -255,11 +254,12 @@ def vocabulary_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stripe_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write stripes as text lines over an earlier copy and read them back."""
-    from weft.session import shared_dir
     from weft.sources.storage import read_stripes_text, write_stripes_text
 
-    path = f"{shared_dir(spark).rstrip('/')}/stripe_text"
-    write_stripes_text(stripes(spark, data_dir), path)
+    path = fresh_dir(spark, "stripe_text")
+    found = checkpointed(stripes(spark, data_dir))
+    write_stripes_text(found, path)
+    write_stripes_text(found, path)
     return read_stripes_text(spark, path)
 
 

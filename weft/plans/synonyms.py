@@ -3,8 +3,8 @@
 Steps, each leaving a table in the output folder:
 
 1. scan the lines, writing unparseable ones to ``quarantine``;
-2. choose the vocabulary and basis, or reuse the copy saved by an earlier run
-   in ``vocabulary`` (word, count, rank, is_basis);
+2. choose the vocabulary and basis, or reuse the copy that an earlier run on the
+   same lines, stopwords and parameters saved in ``vocabulary``;
 3. build the stripes and write them to ``stripes``, replacing earlier ones;
 4. score every pair of stripes sharing a basis word into ``pairs``;
 5. write the top and bottom pairs by cosine to ``report``.
@@ -29,13 +29,19 @@ JOB_N_BASIS = 1_000
 REPORT_PAIRS = 20
 
 
-def _saved_vocabulary(spark: SparkSession, path: str) -> DataFrame | None:
+def _content(df: DataFrame) -> str:
+    """A fingerprint of all rows of a table, whatever their order."""
+    rows = df.agg(F.count("*"), *[F.sum(F.xxhash64(F.lit(i), *df.columns).cast("decimal(38,0)")) for i in range(2)]).first()
+    return ":".join(map(str, rows))
+
+
+def _saved_vocabulary(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """The vocabulary an earlier run saved for the same input and parameters, if it ended."""
     try:
-        vocab = read_vocabulary(spark, path)
-        vocab.limit(1).collect()
-        return vocab
+        saved = spark.read.text(f"{path}_key").first()
     except AnalysisException:
         return None
+    return read_vocabulary(spark, path) if saved and saved[0] == key else None
 
 
 def run_synonym_detection(
@@ -53,10 +59,14 @@ def run_synonym_detection(
     scan.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
     vocab_path = f"{out_dir}/vocabulary"
-    vocab = _saved_vocabulary(spark, vocab_path)
+    stop = stopword_list(stop_words, stop_list)
+    key = f"{_content(ngram_lines)}|{_content(stop)}|{n_total}|{n_basis}"
+    vocab = _saved_vocabulary(spark, vocab_path, key)
     if vocab is None:
-        chosen = co.vocabulary_basis(scan.valid, stopword_list(stop_words, stop_list), n_total, n_basis)
-        write_vocabulary(chosen, vocab_path)
+        # the key goes first and comes back last, so a run that breaks off leaves none
+        spark.createDataFrame([("",)], "value string").write.mode("overwrite").text(f"{vocab_path}_key")
+        write_vocabulary(co.vocabulary_basis(scan.valid, stop, n_total, n_basis), vocab_path)
+        spark.createDataFrame([(key,)], "value string").write.mode("overwrite").text(f"{vocab_path}_key")
         vocab = read_vocabulary(spark, vocab_path)
 
     write_stripes(co.basis_stripes(scan.valid, vocab, vocabulary_rows=n_total), f"{out_dir}/stripes")

@@ -16,10 +16,20 @@ from weft.functions.text import WHITESPACE_RUN, drop_empty
 
 
 class Scan(NamedTuple):
-    """Valid rows and the quarantined lines with a reason."""
+    """Valid rows and the quarantined lines with a reason.
+
+    A reason is one word for what is wrong first: ``fields`` (too few or too
+    many), or the name of the first field that does not fit.
+    """
+
     valid: DataFrame
     quarantine: DataFrame
 
+    def kept(self, folder: str) -> DataFrame:
+        """The valid rows, after writing the others to ``folder/quarantine``."""
+        self.quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
+        return self.valid
+
 
 NGRAM_SCHEMA = T.StructType(
     [
@@ -39,7 +49,7 @@ DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
-_COUNT = r"^[0-9]{1,18}$"
+_COUNT = r"^[0-9]{1,18}\z"
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -64,11 +74,9 @@ def scan_ngram_lines(lines: DataFrame) -> Scan:
     parts = F.split(F.col("line"), "\t", -1)
     n = F.size(parts)
     reason = (
-        F.when(n != 4, F.concat(F.lit("expected 4 tab-separated fields, found "), n.cast("string")))
-        .when(_field(parts, 1).rlike(r"^(?U)\s*$"), F.lit("empty n-gram"))
-        .when(~_field(parts, 2).rlike(_COUNT), F.lit("count is not a whole number"))
-        .when(~_field(parts, 3).rlike(_COUNT), F.lit("pages_count is not a whole number"))
-        .when(~_field(parts, 4).rlike(_COUNT), F.lit("books_count is not a whole number"))
+        F.when(n != 4, F.lit("fields"))
+        .when(_field(parts, 1).rlike(r"^(?U)\s*\z"), F.lit("ngram"))
+        .when(~(_field(parts, 2).rlike(_COUNT) & _field(parts, 3).rlike(_COUNT) & _field(parts, 4).rlike(_COUNT)), F.lit("number"))
     )
     keep = [
         F.col("source_file"),
@@ -89,9 +97,8 @@ def scan_document_lines(lines: DataFrame) -> Scan:
     parts = F.split(F.col("line"), "\t", -1)
     n = F.size(parts)
     reason = (
-        F.when(n == 1, F.lit("no tab"))
-        .when(n > 2, F.concat(F.lit("more than one tab: "), (n - 1).cast("string"), F.lit(" tabs")))
-        .when(_field(parts, 1) == "", F.lit("empty doc_id"))
+        F.when(n != 2, F.lit("fields"))
+        .when(_field(parts, 1) == "", F.lit("doc_id"))
     )
     keep = [F.col("line_no"), _field(parts, 1).alias("doc_id"), _field(parts, 2).alias("text")]
     return _split_valid(lines, reason, keep, ["line_no", "line"], DOCUMENT_SCHEMA)
@@ -106,8 +113,8 @@ def scan_feature_names(lines: DataFrame) -> Scan:
     toks = drop_empty(F.split(F.col("line"), WHITESPACE_RUN, -1))
     n = F.size(toks)
     reason = (
-        F.when(n != 3, F.concat(F.lit("expected 3 tokens, found "), n.cast("string")))
-        .when(~_field(toks, 1).rlike(r"^[+-]?[0-9]{1,9}$"), F.lit("index is not an integer"))
+        F.when(n != 3, F.lit("fields"))
+        .when(~_field(toks, 1).rlike(r"^[+-]?[0-9]+\z") | _field(toks, 1).try_cast("int").isNull(), F.lit("index"))
     )
     schema = T.StructType([T.StructField("feature_index", T.IntegerType()), T.StructField("name", T.StringType())])
     keep = [_field(toks, 1).alias("feature_index"), _field(toks, 2).alias("name")]
@@ -125,13 +132,12 @@ def scan_specimen_lines(lines: DataFrame, width: int | Column) -> Scan:
     w = F.lit(width) if isinstance(width, int) else width
     toks = drop_empty(F.split(F.col("line"), WHITESPACE_RUN, -1))
     rest = F.slice(toks, 2, 1 << 30)
-    pair_ok = r"^[+-]?[0-9]{1,9}:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+    pair_ok = r"^[+-]?[0-9]+:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
     idx = F.transform(rest, lambda t: F.substring_index(t, ":", 1).try_cast("int"))
     reason = (
-        F.when(F.size(toks) == 0, F.lit("empty line"))
-        .when(~_field(toks, 1).isin("0", "1"), F.lit("label is not 0 or 1"))
-        .when(~F.forall(rest, lambda t: t.rlike(pair_ok)), F.lit("malformed idx:val token"))
-        .when(~F.forall(idx, lambda i: (i >= 0) & (i < w)), F.lit("feature index out of range"))
+        F.when((F.size(toks) == 0) | ~_field(toks, 1).isin("0", "1"), F.lit("label"))
+        .when(~F.forall(rest, lambda t: t.rlike(pair_ok)), F.lit("token"))
+        .when(~F.forall(idx, lambda i: i.isNotNull() & (i >= 0) & (i < w)), F.lit("token"))
     )
     # Set a 1.0 at each named position. The index list is the aggregate's input,
     # so it is computed once per row; the lambdas only touch their own variables.
