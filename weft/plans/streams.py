@@ -5,30 +5,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weft.session import fresh_dir
+from weft.session import fresh_dir, read_table
 from weft.streaming import jobs
 
 
 def streaming_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-route monthly delay counts maintained by a restartable stream over flights."""
     work = fresh_dir(spark, "route_delays")
-    jobs.run_route_delays(spark, data_dir, "flights.parquet", f"{work}/checkpoint", f"{work}/counts")
+    jobs.run_route_delays(spark, *jobs.table_files(spark, f"{data_dir}/flights.parquet"), f"{work}/checkpoint", f"{work}/counts")
     return jobs.latest_values(spark, f"{work}/counts", ["ORIGIN", "DEST", "YEAR", "MONTH"])
 
 
 def streaming_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted word totals maintained by a restartable stream over n-gram lines."""
     work = fresh_dir(spark, "word_counts")
-    jobs.run_word_counts(spark, data_dir, "ngram_lines.parquet", f"{work}/checkpoint", f"{work}/totals", f"{work}/quarantine")
+    jobs.run_word_counts(spark, *jobs.table_files(spark, f"{data_dir}/ngram_lines.parquet"), f"{work}/checkpoint", f"{work}/totals", f"{work}/quarantine")
     return jobs.latest_values(spark, f"{work}/totals", ["word"])
 
 
 def streaming_post_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes (alpha 1) predictions for test posts, scored as posts stream in."""
     work = fresh_dir(spark, "post_scoring")
-    posts = spark.read.option("pathGlobFilter", "posts.parquet").parquet(data_dir)
+    posts = read_table(spark, data_dir, "posts")
     jobs.fit_post_model(posts, f"{work}/model")
-    jobs.run_post_scoring(spark, data_dir, "posts.parquet", f"{work}/model", f"{work}/checkpoint", f"{work}/predictions")
+    jobs.run_post_scoring(spark, *jobs.table_files(spark, f"{data_dir}/posts.parquet"), f"{work}/model", f"{work}/checkpoint", f"{work}/predictions")
     return jobs.read_predictions(spark, f"{work}/predictions")
 
 

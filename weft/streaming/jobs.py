@@ -29,7 +29,14 @@ from weft.sources.lines import scan_ngram_lines
 from weft.sources.posts import clean_text
 
 
-def _source(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int = 1) -> DataFrame:
+def table_files(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The folder and file pattern of a Parquet table, which can be one file or a folder of files."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return (path, "*") if status.isDirectory() else (path.rsplit("/", 1)[0], path.rsplit("/", 1)[1])
+
+
+def _source(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int = 1000) -> DataFrame:
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
     return (
         spark.readStream.schema(schema)
