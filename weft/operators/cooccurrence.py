@@ -72,7 +72,7 @@ def vocabulary_basis(ngrams: DataFrame, stopwords: DataFrame, n_total: int, n_ba
     ``n_total`` words remain it may be empty. Only ``n_total`` rows are ever
     gathered, by a top-k.
     """
-    totals = word_totals(ngrams).join(bounded_broadcast(stopwords.select("word")), "word", "left_anti")
+    totals = word_totals(ngrams).join(stopwords.select("word"), "word", "left_anti")
     vocab = top_k(totals, [F.desc("total"), F.asc("word")], n_total, "rank")
     return vocab.select(
         "word",
@@ -92,8 +92,8 @@ def basis_stripes(ngrams: DataFrame, vocabulary: DataFrame, vocabulary_rows: int
     ``vocabulary_rows`` is the vocabulary's size bound (its ``n_total``); the
     vocabulary is counted when it is not given.
     """
-    terms = bounded_broadcast(vocabulary.select(F.col("word").alias("term")), known_rows=vocabulary_rows)
-    basis = bounded_broadcast(vocabulary.where("is_basis").select(F.col("word").alias("neighbor")), known_rows=vocabulary_rows)
+    terms = bounded_broadcast(vocabulary.select(F.col("word").alias("term")), rows=vocabulary_rows)
+    basis = bounded_broadcast(vocabulary.where("is_basis").select(F.col("word").alias("neighbor")), rows=vocabulary_rows)
     lines = ngrams.select(F.array_distinct(ngram_words()).alias("ws"))
     edges = (
         lines.select(F.explode("ws").alias("term"), "ws")

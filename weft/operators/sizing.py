@@ -1,8 +1,7 @@
-"""Size-checked broadcasting.
+"""Broadcast hints for sides whose size a parameter bounds.
 
-A side is broadcast only after its row count is checked against a limit; above
-it the join is left to the planner (a shuffle join, which adaptive execution
-can still turn into a broadcast at run time when the side turns out small).
+Any other side is left to the planner, which broadcasts it when its measured size
+allows, also at run time.
 """
 
 from __future__ import annotations
@@ -10,16 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+MOST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None, known_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    ``known_rows`` is an upper bound the caller can prove (for example the
-    ``k`` of a top-k); without it the side is counted, and ``limit(max_rows +
-    1)`` stops the count early when the side is large.
-    """
-    limit = DEFAULT_MAX_BROADCAST_ROWS if max_rows is None else max_rows
-    n = known_rows if known_rows is not None else df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+def bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` with a broadcast hint, given that it has at most ``rows`` rows by construction."""
+    return F.broadcast(df) if rows <= MOST_ROWS else df

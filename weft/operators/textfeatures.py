@@ -6,8 +6,6 @@ sparse vectors for MLlib are built from it only where a model needs them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,19 +52,10 @@ def tfidf(counts: DataFrame, train_counts: DataFrame, n_train: int, id_col: str
     return raw.join(norms, id_col).select(id_col, term, (F.col("raw") / F.col("norm")).alias("weight"))
 
 
-def fixed_list_counts(docs: DataFrame, toks: Column, words: Sequence[str], id_col: str = "doc_id") -> DataFrame:
-    """``(id, word, count)`` for every document and every listed word, zeros included.
-
-    The list is a parameter (a handful of words), so it is applied inside each
-    row rather than joined.
-    """
-    arr = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    # The tokens are computed in their own projection and referenced twice below,
-    # so the optimizer keeps them as one column instead of re-tokenising per word.
-    tokenised = docs.select(id_col, toks.alias("__toks"))
-    counts = F.transform(
-        arr, lambda w: F.struct(w.alias("word"), F.size(F.filter("__toks", lambda t: t == w)).cast("long").alias("count"))
-    )
-    return tokenised.select(
-        id_col, F.explode(F.when(F.size("__toks") >= 0, counts)).alias("c")
-    ).select(id_col, "c.word", "c.count")
+def fixed_list_counts(docs: DataFrame, toks: Column, words: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``(id, word, count)`` for every document and every ``word`` of a table, zeros included."""
+    words = words.select("word").distinct()
+    found = docs.select(id_col, F.explode(toks).alias("word")).join(words, "word").groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("count"))
+    listed = words.agg(F.collect_list("word").alias("words")).scalar()
+    every = docs.select(id_col, F.explode(listed).alias("word"))
+    return every.join(found, [id_col, "word"], "left").select(id_col, "word", F.coalesce("count", F.lit(0)).cast("long").alias("count"))

@@ -24,7 +24,7 @@ def window_edges(texts: DataFrame, tokens_col: str, stopwords: DataFrame, reach:
         pairs_by_offset.append(F.zip_with(left, right, lambda a, b: F.struct(a.alias("term"), b.alias("neighbor"))))
         pairs_by_offset.append(F.zip_with(right, left, lambda a, b: F.struct(a.alias("term"), b.alias("neighbor"))))
     pairs = texts.select(F.explode(F.concat(*pairs_by_offset)).alias("p")).select("p.term", "p.neighbor")
-    stop = bounded_broadcast(stopwords.select("word"))
+    stop = stopwords.select("word")
     kept = (
         pairs.where(F.col("term") != F.col("neighbor"))
         .join(stop.withColumnRenamed("word", "term"), "term", "left_anti")
@@ -36,7 +36,7 @@ def window_edges(texts: DataFrame, tokens_col: str, stopwords: DataFrame, reach:
 def window_stripes(texts: DataFrame, tokens_col: str, stopwords: DataFrame, reach: int = 2) -> DataFrame:
     """``(term, neighbors)`` for every non-stopword token value, neighbours sorted
     (empty when none)."""
-    stop = bounded_broadcast(stopwords.select("word"))
+    stop = stopwords.select("word")
     terms = (
         texts.select(F.explode(tokens_col).alias("term")).join(stop.withColumnRenamed("word", "term"), "term", "left_anti").distinct()
     )
@@ -49,7 +49,7 @@ def window_stripes(texts: DataFrame, tokens_col: str, stopwords: DataFrame, reac
 
 def top_terms(texts: DataFrame, tokens_col: str, stopwords: DataFrame, n: int) -> DataFrame:
     """``(term, occurrences, rank)`` for the ``n`` most frequent non-stopword tokens."""
-    stop = bounded_broadcast(stopwords.select("word"))
+    stop = stopwords.select("word")
     counts = (
         texts.select(F.explode(tokens_col).alias("term"))
         .join(stop.withColumnRenamed("word", "term"), "term", "left_anti")
@@ -67,7 +67,7 @@ def cooccurrence_matrix(texts: DataFrame, tokens_col: str, stopwords: DataFrame,
     built by exploding each term's rank range rather than a Cartesian join.
     """
     vocab = top_terms(texts, tokens_col, stopwords, n).select("term", "rank")
-    vb = bounded_broadcast(vocab, known_rows=n)
+    vb = bounded_broadcast(vocab, rows=n)
     grid = vb.select("term", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("__r")).join(
         vb.select(F.col("term").alias("neighbor"), F.col("rank").alias("__r")), "__r"
     )
@@ -87,7 +87,7 @@ def all_pairs_cosine(matrix: DataFrame, n: int) -> DataFrame:
     whose terms number at most ``n``; 0 for pairs sharing nothing."""
     ones = matrix.where(F.col("value") == 1).select(F.col("term").alias("item"), F.col("neighbor").alias("feature"))
     sizes = matrix.groupBy("term").agg(F.sum("value").alias("size"))
-    terms = bounded_broadcast(sizes.select("term", F.row_number().over(Window.orderBy("term")).alias("__i")), known_rows=n)
+    terms = bounded_broadcast(sizes.select("term", F.row_number().over(Window.orderBy("term")).alias("__i")), rows=n)
     grid = terms.select(F.col("term").alias("term_a"), F.explode(F.filter(F.sequence(F.col("__i"), F.lit(n)), lambda x: x > F.col("__i"))).alias("__i")).join(
         terms.select(F.col("term").alias("term_b"), "__i"), "__i"
     )

@@ -28,6 +28,7 @@ SEED = 42
 INDEXED_COLUMNS = ("OP_UNIQUE_CARRIER", "ORIGIN", "DEST")
 ROC_SCORES = ("prev_dep_delay_fair_1", "mean_prev_dep_delay", "outbound_delay_2H", "od_median_delay_2H")
 TREE_DEPTHS = (5, 10, 15, 20)
+MIN_LEAF_SHARE = 0.005  # smaller leaves only learn noise
 MAX_BINS = 350
 
 
@@ -76,7 +77,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     idx, k = _carrier_index(spark, data_dir)
     test = fl.not_cancelled_or_diverted(_flights(spark, data_dir)).where(fl.is_test())
     values = test.select(F.col("OP_UNIQUE_CARRIER").alias("value")).distinct()
-    j = values.join(bounded_broadcast(idx.select("value", "index"), known_rows=k), "value", "left")
+    j = values.join(bounded_broadcast(idx.select("value", "index"), rows=k), "value", "left")
     index = F.coalesce("index", F.lit(k))
     vector = (
         F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.when(i == index, F.lit(1.0)).otherwise(F.lit(0.0)))
@@ -99,7 +100,7 @@ def run_indexed_feature_table(spark: SparkSession, flights: DataFrame, path: str
     idx = index_table(training_rows(flights), ("OP_UNIQUE_CARRIER",))
     k = idx.count()
     usable = fl.stacking_features(fl.usable_flights(flights))
-    j = usable.join(bounded_broadcast(idx.select(F.col("value").alias("OP_UNIQUE_CARRIER"), "index"), known_rows=k), "OP_UNIQUE_CARRIER", "left")
+    j = usable.join(bounded_broadcast(idx.select(F.col("value").alias("OP_UNIQUE_CARRIER"), "index"), rows=k), "OP_UNIQUE_CARRIER", "left")
     table = j.select(
         "YEAR", "utc2H", "OP_UNIQUE_CARRIER", F.coalesce("index", F.lit(k)).cast("int").alias("carrier_index"), "DEP_DEL15",
         fl.feature_array(fl.STACKING_FEATURES, nan_for_null=False).alias("features"),
@@ -227,7 +228,7 @@ def _tree_sweep(spark, data_dir, depths=TREE_DEPTHS, sets=None):
     out = None
     for name in sets:
         for depth in depths:
-            m = DecisionTreeClassifier(featuresCol=f"f_{name}", maxDepth=depth, maxBins=MAX_BINS, seed=SEED).fit(train)
+            m = DecisionTreeClassifier(featuresCol=f"f_{name}", maxDepth=depth, maxBins=MAX_BINS, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=SEED).fit(train)
             part = en.confusion(m.transform(test)).select(F.lit(name).alias("feature_set"), F.lit(depth).alias("depth"), "*")
             out = part if out is None else out.unionByName(part)
     return out
@@ -247,7 +248,7 @@ def flight_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame
     encode = Pipeline(
         stages=[
             StringIndexer(inputCol="OP_UNIQUE_CARRIER", outputCol="carrier_idx", handleInvalid="keep", stringOrderType="frequencyDesc"),
-            OneHotEncoder(inputCol="carrier_idx", outputCol="carrier_vec", handleInvalid="keep"),
+            OneHotEncoder(inputCol="carrier_idx", outputCol="carrier_vec"),
             en.assembler([c if c != "OP_UNIQUE_CARRIER" else "carrier_vec" for c in feature_cols]),
         ]
     )

@@ -69,7 +69,7 @@ def stopword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word tokens that are not stopwords, keeping their original positions."""
     stop = stopword_list(read_table(spark, data_dir, "stop_words"), "long")
     rows = tf.token_rows(corpus(spark, data_dir), "clean_text", "word")
-    return rows.join(F.broadcast(stop.withColumnRenamed("word", "token")), "token", "left_anti").select(
+    return rows.join(stop.withColumnRenamed("word", "token"), "token", "left_anti").select(
         "doc_id", F.col("position").cast("int"), "token"
     )
 
@@ -132,10 +132,8 @@ def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the short stopword list's words in every post, zeros included."""
-    words = [r.word for r in read_table(spark, data_dir, "stop_words").where(F.col("list_name") == "short").limit(10_001).collect()]
-    if len(words) > 10_000:
-        raise ValueError("word list too long to apply per row")
-    return tf.fixed_list_counts(corpus(spark, data_dir), tx.vectorizer_tokens("clean_text"), list(dict.fromkeys(words)))
+    words = stopword_list(read_table(spark, data_dir, "stop_words"), "short")
+    return tf.fixed_list_counts(corpus(spark, data_dir), tx.vectorizer_tokens("clean_text"), words)
 
 
 def min_df_vocabulary(spark: SparkSession, data_dir: str, min_df: int = 10) -> DataFrame:
