@@ -166,33 +166,30 @@ def _newton_fit(X, y, C, iters=50):
     return w
 
 
-def test_batched_logistic_matches_newton(spark):
+def test_logistic_matches_newton(spark):
     import numpy as np
 
-    from weft.operators.ovr_solver import fit_batched_logistic, predict_probabilities, sparse_rows
+    from weft.operators.logistic import class_probabilities, fit_one_vs_rest, sparse_rows
 
     rnd = np.random.default_rng(3)
-    n, dim = 60, 6
+    n, dim, classes = 60, 6, [0, 2, 5]
     X = rnd.poisson(1.0, size=(n, dim)).astype(float)
-    labels = rnd.integers(0, 3, size=n)
-    X[labels == 1, 0] += 2
-    long_rows = [(i, f"t{j}", j, float(X[i, j])) for i in range(n) for j in range(dim) if X[i, j] > 0]
-    long_df = spark.createDataFrame(long_rows, "doc_id long, term string, term_index int, count double")
+    labels = rnd.choice(classes, size=n)
+    X[labels == 2, 0] += 2
+    entries = spark.createDataFrame([(i, j, float(X[i, j])) for i in range(n) for j in range(dim) if X[i, j]], "doc_id long, i int, v double")
+    # the last document has no entries
     docs = spark.createDataFrame([(i, int(labels[i])) for i in range(n)] + [(n, 0)], "doc_id long, label int")
-    rows = sparse_rows(long_df, docs, "term_index", "count", dim)
-    models = [(c, C) for C in (0.01, 1.0) for c in (0, 1, 2)]
-    W = fit_batched_logistic(rows, dim, models)
-    Xb = np.hstack([np.vstack([X, np.zeros((1, dim))]), np.ones((n + 1, 1))])
-    yall = np.append(labels, 0)
-    for k, (c, C) in enumerate(models):
-        ref = _newton_fit(Xb, np.where(yall == c, 1.0, -1.0), C)
-        assert np.allclose(W[k], ref, atol=1e-5), (c, C)
-    pred = {r.doc_id: r for r in predict_probabilities(rows, W[3:], [0, 1, 2]).collect()}
-    for i in range(n + 1):
-        s = 1 / (1 + np.exp(-(W[3:] @ Xb[i])))
-        p = s / s.sum()
-        assert np.allclose(pred[i].probability, p, atol=1e-9)
-        assert pred[i].prediction == int(np.argmax(p))
+    rows = sparse_rows(entries, docs, "i", "v", dim)
+    X = np.hstack([np.vstack([X, np.zeros((1, dim))]), np.ones((n + 1, 1))])
+    labels = np.append(labels, 0)
+    for C in (0.01, 1.0, 10.0):
+        models = fit_one_vs_rest(rows, classes, C)
+        expected = np.stack([_newton_fit(X, np.where(labels == c, 1.0, -1.0), C) for c in classes])
+        assert np.allclose([m.coefficients.toArray() for m in models], expected, atol=1e-6)
+        scores = 1 / (1 + np.exp(-X @ expected.T))
+        for r in class_probabilities(rows, models, classes).collect():
+            assert np.allclose(r.probability, scores[r.doc_id] / scores[r.doc_id].sum(), atol=1e-6)
+            assert r.prediction == classes[int(np.argmax(scores[r.doc_id]))]
 
 
 def test_knn_chunking_does_not_change_neighbours(spark, medium):

@@ -1,0 +1,85 @@
+"""One-vs-rest logistic models whose bias is penalised like any other weight.
+
+For each class, with ``y = +1`` for its rows and ``-1`` for all others, the weights
+minimise
+
+    0.5 * |w|^2 + C * sum_i log(1 + exp(-y_i * w . x_i))
+
+(or ``|w|_1`` in place of the first term) over rows that end with a constant 1.
+MLlib leaves its own intercept out of the penalty and drops columns that never
+change, so the fit has no intercept and one extra row of zeros, which adds the
+same loss whatever the weights are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, OneVsRest
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MOST_ROUNDS = 2000
+
+
+def sparse_rows(entries: DataFrame, docs: DataFrame, index: str, value: str, dim: int) -> DataFrame:
+    """``docs`` with ``features``: a sparse vector of ``dim`` values and a constant 1.
+
+    ``entries`` has one row per document and feature. Documents without entries
+    have the constant alone.
+    """
+    pair = F.struct(F.col(index).cast("int").alias("i"), F.col(value).cast("double").alias("v"))
+    grouped = entries.groupBy("doc_id").agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
+    vector = F.udf(lambda pairs: Vectors.sparse(dim + 1, [*(p.i for p in pairs or ()), dim], [*(p.v for p in pairs or ()), 1.0]), VectorUDT())
+    return docs.join(grouped, "doc_id", "left").withColumn("features", vector("pairs")).drop("pairs")
+
+
+def fit_one_vs_rest(
+    train: DataFrame, classes: Sequence[int], C: float, penalty: str = "l2", tol: float = 1e-12
+) -> list[LogisticRegressionModel]:
+    """One model per class on ``label`` and ``features``; an error if a fit doesn't converge."""
+    spark = train.sparkSession
+    place = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1
+    rows = train.select(place.cast("double").alias("label"), "features").persist()
+    try:
+        n, width = rows.count(), rows.first()["features"].size
+        zeros = spark.createDataFrame([(0.0, Vectors.sparse(width, [], []))], rows.schema)
+        one = LogisticRegression(
+            fitIntercept=False,
+            standardization=False,
+            regParam=1.0 / (C * (n + 1)),
+            elasticNetParam={"l2": 0.0, "l1": 1.0}[penalty],
+            maxIter=MOST_ROUNDS,
+            tol=tol,
+        )
+        models = OneVsRest(classifier=one, parallelism=len(classes)).fit(rows.union(zeros)).models
+    finally:
+        rows.unpersist()
+    if any(m.summary.totalIterations >= MOST_ROUNDS for m in models):
+        raise RuntimeError(f"the logistic fit for C = {C} did not converge in {MOST_ROUNDS} rounds")
+    return models
+
+
+def term_weights(models: Sequence[LogisticRegressionModel]) -> np.ndarray:
+    """A row of feature weights per model, without the bias."""
+    return np.stack([m.coefficients.toArray()[:-1] for m in models])
+
+
+def class_probabilities(rows: DataFrame, models: Sequence[LogisticRegressionModel], classes: Sequence[int]) -> DataFrame:
+    """``rows`` with ``probability``, each model's share of the sum over all models, and
+    ``prediction``, the class with the largest (ties to the smaller one)."""
+    for i, m in enumerate(models):
+        m = m.copy().setProbabilityCol(f"__p{i}").setRawPredictionCol("__raw").setPredictionCol("__class")
+        rows = m.transform(rows).drop("__raw", "__class")
+    scores = F.array(*[vector_to_array(f"__p{i}")[1] for i in range(len(models))])
+    rows = rows.withColumn("__s", scores).drop(*[f"__p{i}" for i in range(len(models))])
+    total = F.aggregate("__s", F.lit(0.0), lambda a, x: a + x)
+    best = F.array_position("__s", F.array_max("__s")).cast("int")
+    return rows.select(
+        *[c for c in rows.columns if c != "__s"],
+        F.transform("__s", lambda s: s / total).alias("probability"),
+        F.element_at(F.array(*[F.lit(c) for c in classes]), best).alias("prediction"),
+    )
