@@ -17,13 +17,13 @@ def path():
 
 
 def test_same_ids_as_whole_texts(path):
-    odd = [" ", "\n", "\t", "\x1c", "\x85", "　", "é", "́", "Σ", "İ", "漢字", "🎉", "12", "'s", "don't", "<|endoftext|>", "\x00", "The", "&"]
+    odd = [" ", "\n", "\t", "\x1c", "\x85", "　", "é", "́", "Σ", "İ", "漢字", "🎉", "12", "'s", "don't", "<|endoftext|>", "\x00", "The", "&", ",", "word", "_", "=", "̸"]
     draw, whole = random.Random(3), Tokenizer.from_file(path)
     texts = ["".join(draw.choices(odd, k=draw.randrange(20))) for _ in range(2000)]
     with open(path, encoding="utf-8") as file:
         words = WordTokenizer(file.read())
-    for text, ids in zip(texts, words.encode(texts)):
-        assert np.frombuffer(ids, words.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids
+    for text in texts:
+        assert np.frombuffer(words.encode(text), words.dtype).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def check_packing(pieces, ids):

@@ -9,7 +9,9 @@ from one lane to the next.
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
@@ -30,6 +32,32 @@ LANE_TOKENS = 4 << 20
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
 
 
+class _Words(dict):
+    """The ids of each word, found when first asked for."""
+
+    # a word and the ASCII marks after it, which tokenizers of this kind never join
+    _MARKED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
+        self.tokenizer, self.dtype = tokenizer, dtype
+        apart = [tokenizer.encode(x, add_special_tokens=False).ids for x in ("Word", "word", ")", "word)")]
+        self.apart = apart[0] == apart[1] and apart[1] + apart[2] == apart[3]
+
+    def __missing__(self, word: str) -> bytes:
+        parts = self._MARKED.fullmatch(word) if self.apart else None
+        if parts and parts[2] and parts[1].lower().isalpha():
+            ids = self[parts[1]] + self[parts[2]]
+        elif parts and word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        elif parts and word.isascii() and word.isalpha():
+            # plain lower-case letters pass normaliser and splitter unchanged
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], self.dtype).tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
@@ -37,38 +65,36 @@ class WordTokenizer:
     once and remembered; the ids equal those of encoding the whole text.
     """
 
-    MOST_WORDS = 400_000
+    MOST_WORDS = 1_000_000
 
     def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian integers of ``dtype``; none for null."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        tokenizer = Tokenizer.from_str(definition)
+        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.known = _Words(tokenizer, self.dtype)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text as little-endian integers of ``dtype``; none for null."""
         if len(self.known) > self.MOST_WORDS:
-            self.known = {}
-        new = list(set().union(*split) - self.known.keys())
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
+
+@functools.cache
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python process, so words stay known between them."""
+    return WordTokenizer(definition)
 
 
 def tokenized(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """``doc_id``, ``source`` and the ``ids`` of each document, packed in bytes, with ``end_id`` last."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokenizer(definition)
+        words = word_tokenizer(definition)
         end = np.array([end_id], words.dtype).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = batch.iloc[at : at + 1000]
-                ids = [found + end for found in words.encode(rows["text"].tolist())]
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "source": rows["source"], "ids": ids})
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "source": rows["source"], "ids": [words.encode(t) + end for t in rows["text"]]})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "text").mapInPandas(
         encode, "doc_id long, source string, ids binary"
@@ -169,7 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, mixture: di
     ship_package(spark)
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    width = WordTokenizer(definition).dtype.itemsize
+    width = word_tokenizer(definition).dtype.itemsize
     return pack(tokenized(docs, definition, end_id), fresh_dir(spark, "packing"), width, mixture)
 
 
