@@ -104,3 +104,14 @@ def test_window_stripes_sentence(spark):
     assert got["age"] == ["foolishness", "wisdom"]
     assert got["times"] == ["best", "worst"]
     assert got["best"] == ["times"]
+
+
+def test_similarity_threshold_against_all_pairs(spark, medium):
+    words = {r.doc_id: set(r.words) for r in documents.document_words(documents.valid_documents(spark, medium)).collect()}
+    expected, ids = set(), sorted(words)
+    for i, a in enumerate(ids):
+        for b in ids[i + 1 :]:
+            shared = len(words[a] & words[b])
+            if shared and shared / len(words[a] | words[b]) >= 0.2:
+                expected.add((a, b, shared, shared / len(words[a] | words[b])))
+    assert {tuple(r) for r in documents.document_similarity_threshold(spark, medium).collect()} == expected

@@ -1,3 +1,4 @@
+import math
 import os
 
 from pyspark.sql import Row
@@ -217,3 +218,24 @@ def test_counts_with_a_carriage_return_are_rejected(spark):
     scan = scan_ngram_lines(spark.createDataFrame(rows, "source_file string, line string"))
     assert [r.ngram for r in scan.valid.collect()] == ["a b"]
     assert sorted(r.reason for r in scan.quarantine.collect()) == ["fields", "ngram", "number", "number"]
+
+
+def test_word_neighbor_similarity_by_hand(spark, medium):
+    vocab = {w: b for w, _, _, b in duck(ngrams.VOCABULARY_BASIS_SQL, medium)}
+    vectors = {}
+    for text, count in duck(ngrams.VALID_NGRAMS_SQL + "SELECT ngram, count FROM valid", medium):
+        words = set(text.lower().split())
+        for term in words & vocab.keys():
+            for other in words - {term}:
+                if vocab.get(other):
+                    own = vectors.setdefault(term, {})
+                    own[other] = own.get(other, 0) + count
+    expected = {}
+    for a in vectors:
+        for b in vectors:
+            dot = sum(n * vectors[b].get(w, 0) for w, n in vectors[a].items()) if a < b else 0
+            if dot:
+                expected[a, b] = dot / math.sqrt(sum(n * n for n in vectors[a].values()) * sum(n * n for n in vectors[b].values()))
+    found = {(r.term_a, r.term_b): r.cosine for r in ngrams.word_neighbor_similarity(spark, medium).collect()}
+    assert found.keys() == expected.keys()
+    assert all(abs(found[p] - expected[p]) < 1e-9 for p in found)

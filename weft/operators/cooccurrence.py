@@ -15,6 +15,7 @@ from weft.functions.text import WHITESPACE_RUN, drop_empty
 from weft.operators.pairs import DEFAULT_CHUNK_ROWS, shared_pairs
 from weft.operators.ranking import global_rank, top_k
 from weft.operators.sizing import bounded_broadcast
+from weft.session import checkpointed
 
 
 def ngram_words(ngram_col: str = "ngram"):
@@ -125,3 +126,24 @@ def term_similarity(stripes: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
     return ranked.select(
         "term_a", "term_b", "shared", "cosine", "jaccard", "overlap", "dice", F.col("rank_cosine").cast("long")
     )
+
+
+def neighbor_vectors(ngrams: DataFrame, vocabulary: DataFrame, vocabulary_rows: int) -> DataFrame:
+    """``(term, neighbor, weight)``: summed counts of the lines that hold both a term and a basis word."""
+    terms = bounded_broadcast(vocabulary.select(F.col("word").alias("term")), vocabulary_rows)
+    basis = bounded_broadcast(vocabulary.where("is_basis").select(F.col("word").alias("neighbor")), vocabulary_rows)
+    lines = ngrams.select(F.array_distinct(ngram_words()).alias("ws"), "count")
+    met = lines.select(F.explode("ws").alias("term"), "ws", "count").join(terms, "term").select("term", F.explode("ws").alias("neighbor"), "count")
+    weight = F.sum(F.col("count").cast("decimal(38,0)")).cast("double").alias("weight")
+    return met.where("term <> neighbor").join(basis, "neighbor").groupBy("term", "neighbor").agg(weight).where("weight > 0")
+
+
+def vector_cosine(vectors: DataFrame) -> DataFrame:
+    """``(term_a, term_b, cosine)`` for every pair of terms with a common basis word."""
+    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")))
+    unit = vectors.join(vectors.groupBy("term").agg(norm.alias("norm")), "term").select("term", "neighbor", (F.col("weight") / F.col("norm")).alias("u"))
+    unit = checkpointed(unit)
+    a = unit.select(F.col("term").alias("term_a"), "neighbor", F.col("u").alias("ua"))
+    b = unit.select(F.col("term").alias("term_b"), "neighbor", F.col("u").alias("ub"))
+    pairs = a.join(b, "neighbor").where("term_a < term_b").groupBy("term_a", "term_b")
+    return pairs.agg(F.least(F.lit(1.0), F.sum(F.col("ua") * F.col("ub"))).alias("cosine"))

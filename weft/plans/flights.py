@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import flights as fl
+from weft.operators import network
 from weft.session import fresh_dir, read_table
 
 SELECT_EXCLUDE = ("DEP_DEL15", "DEP_DELAY", "utc", "utc2H")
@@ -242,3 +243,29 @@ def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     df = fl.fill_numeric_nulls(df, 0)
     strings = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     return df.fillna("0", subset=strings)
+
+
+def flight_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, mean departure delay and delayed share per origin and scheduled hour."""
+    return flights_table(spark, data_dir).groupBy("ORIGIN", "dep_hour").agg(
+        F.count("*").alias("flights"),
+        F.avg("DEP_DELAY").alias("mean_dep_delay"),
+        F.try_divide(F.count_if(F.col("DEP_DEL15") == 1).cast("double"), F.count("DEP_DEL15")).alias("delayed_share"),
+    )
+
+
+FLIGHT_DELAY_BY_HOUR_SQL = """
+SELECT ORIGIN, dep_hour, count(*) AS flights, avg(DEP_DELAY) AS mean_dep_delay,
+       count(*) FILTER (WHERE DEP_DEL15 = 1) / nullif(count(DEP_DEL15), 0) AS delayed_share
+FROM flights GROUP BY ALL
+"""
+
+
+def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centrality of every airport in the flight network."""
+    return network.airport_pagerank(flights_table(spark, data_dir).select("ORIGIN", "DEST"))
+
+
+def flight_detour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortest way round every route that is delayed more often than average."""
+    return network.detours(flights_table(spark, data_dir).select("ORIGIN", "DEST", "DEP_DEL15", "DISTANCE"))

@@ -263,6 +263,12 @@ def stripe_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stripes_text(spark, path)
 
 
+def word_neighbor_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine of vocabulary terms by how often they share an n-gram with each basis word."""
+    lines, vocab = valid_ngrams(spark, data_dir), checkpointed(vocabulary(spark, data_dir))
+    return co.vector_cosine(co.neighbor_vectors(lines, vocab, N_TOTAL))
+
+
 def approx_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals estimated from a threshold sample of lines (5% at 1/10000 share)."""
     from weft.operators.approx import sampled_word_totals
