@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,34 +300,42 @@ class LanguageModel:
         """Log probabilities (base 10) of whole texts, one row per doc_id.
 
         Returns doc_id, n_tokens, n_known, base_score (a smoothed unigram model)
-        and score. Tokens travel to the shard of their word, and only sums per
-        document come back.
+        and score. Tokens travel to the shard of their word in parts of a few
+        million, and each shard answers a part with one packed row of sums.
         """
         n_shards, totals, tokens = self.n_shards, self.totals, self.tokens
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, owner, ids in _token_parts(batches):
+            task = TaskContext.get().partitionId() << 32
+            for part, (keys, owner, ids) in enumerate(_token_parts(batches), task):
                 order = np.argsort(keys, kind="stable")
                 keys, owner = keys[order], owner[order]
                 rows = []
                 for shard, at in _shard_slices(keys, n_shards):
                     found, runs = np.unique(keys[at], return_counts=True)
                     here, local = np.unique(owner[at], return_inverse=True)
-                    rows.append((shard, _packed_keys(found), _packed(runs.astype("u4")), _packed(local.astype("u4")), _packed(ids[here].astype("i8"))))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["shard", "keys", "runs", "owner", "ids"])
+                    rows.append((shard, part, _packed_keys(found), _packed(runs.astype("u4")), _packed(local.astype("u4")), _packed(ids[here].astype("i8"))))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["shard", "part", "keys", "runs", "owner", "ids"])
 
         def look_up(_: tuple, sent: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
             shard = _shard(next(held.itertuples())) if len(held) else Shard(np.zeros(0, np.uint64), np.zeros(0, np.int64))
             scorer = _Scorer(shard, totals, tokens)
-            return pd.concat([scorer.sums(row) for row in sent.itertuples()]) if len(sent) else pd.DataFrame(columns=["doc_id", *_SUMS])
+            sums = [(row.part, row.ids, _packed(scorer.sums(row).ravel())) for row in sent.itertuples()]
+            return pd.DataFrame(sums, columns=["part", "ids", "sums"])
 
-        sent = docs.mapInArrow(send, "shard long, keys binary, runs binary, owner binary, ids binary")
+        def add(rows: pd.DataFrame) -> pd.DataFrame:
+            ids, at = np.unique(np.concatenate([_unpacked(x, "i8") for x in rows["ids"]]), return_inverse=True)
+            sums = np.concatenate([_unpacked(x, "f8").reshape(-1, len(_SUMS)) for x in rows["sums"]])
+            return pd.DataFrame({"doc_id": ids} | {c: np.bincount(at, weights=sums[:, i]) for i, c in enumerate(_SUMS)})
+
+        sent = docs.mapInArrow(send, "shard long, part long, keys binary, runs binary, owner binary, ids binary")
         # a shard whose words fill the corpus is used by several tasks
         turns = self.shards.select("shard", (F.floor(F.col("tokens") / SHARD_TOKENS) + 1).alias("turns"))  # a number per shard
-        sent = sent.join(F.broadcast(turns), "shard", "left").withColumn("turn", F.pmod(F.xxhash64("ids"), F.coalesce("turns", F.lit(1))))
+        sent = sent.join(F.broadcast(turns), "shard", "left").withColumn("turn", F.pmod(F.xxhash64("part"), F.coalesce("turns", F.lit(1))))
         held = self.shards.join(F.broadcast(turns.withColumnRenamed("shard", "own")), F.col("shard") == F.col("own"))
         held = held.select(F.col("shard").alias("shard"), "keys", "counts", "tables", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"))
-        sums = sent.groupBy("shard", "turn").cogroup(held.groupBy("shard", "turn")).applyInPandas(look_up, "doc_id long, " + ", ".join(f"{c} double" for c in _SUMS))
+        sums = sent.groupBy("shard", "turn").cogroup(held.groupBy("shard", "turn")).applyInPandas(look_up, "part long, ids binary, sums binary")
+        sums = sums.groupBy("part").applyInPandas(add, "doc_id long, " + ", ".join(f"{c} double" for c in _SUMS))
         total = sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in _SUMS])
         return total.withColumns({c: F.col(c).cast("long") for c in ("n_tokens", "n_known")})
 
@@ -378,13 +387,13 @@ class _Scorer:
             mean += found / self.samples
         return np.log10(mean)
 
-    def sums(self, row) -> pd.DataFrame:
+    def sums(self, row) -> np.ndarray:
+        """A row of sums for each document that a packed row of tokens names."""
         keys, runs, owner = _unpacked_keys(row.keys), _unpacked(row.runs, "u4"), _unpacked(row.owner, "u4")
         counts = self._known(2, keys >> np.uint64(16), self.counts)
         base = np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.totals.words + 1)))
         columns = (np.ones(len(keys)), counts > 0, base, self.log_probabilities(keys))
-        ids = _unpacked(row.ids, "i8")
-        return pd.DataFrame({"doc_id": ids} | {name: np.bincount(owner, weights=np.repeat(c, runs), minlength=len(ids)) for name, c in zip(_SUMS, columns)})
+        return np.stack([np.bincount(owner, weights=np.repeat(c, runs)) for c in columns], axis=1)
 
 
 def score_held_out(docs: DataFrame, held_out) -> DataFrame:
