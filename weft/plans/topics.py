@@ -3,15 +3,12 @@ features, naive Bayes, nearest neighbours and their evaluation."""
 
 from __future__ import annotations
 
-import copy
-
 import numpy as np
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions import text as tx
-from weft.operators import classify, evaluate, logistic
+from weft.operators import classify, evaluate
 from weft.operators import textfeatures as tf
 from weft.session import checkpointed, read_table
 from weft.sources.posts import labelled_corpus as clean_posts
@@ -402,37 +399,44 @@ L1_CS = (0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0)
 BIGRAM_C = 0.5
 TFIDF_C = 100.0
 COUNTS_C = 0.5
-L1_TOL = 1e-6
 
 
 class Design:
-    """Feature vectors of posts over the vocabulary of the training posts."""
+    """Long-form features of posts, their training vocabulary, and sparse rows per split."""
 
     def __init__(self, posts: DataFrame, long_df: DataFrame, value: str = "count"):
-        long_df = checkpointed(long_df)  # read by the vocabulary and the vectors
+        from weft.operators.ovr_solver import sparse_rows
+
+        self.posts = posts
+        long_df = checkpointed(long_df)  # read by the vocabulary, both splits and the fit
         docs = checkpointed(posts.select("doc_id", "label", "split"))
-        train = docs.where(F.col("split") == "train")
-        self.vocab = tf.fit_vocabulary(long_df.join(train.select("doc_id"), "doc_id", "left_semi"))
+        train_ids = docs.where(F.col("split") == "train").select("doc_id")
+        self.vocab = tf.fit_vocabulary(long_df.join(train_ids, "doc_id", "left_semi"))
         self.dim = self.vocab.count()
-        self.classes = sorted(r.label for r in train.select("label").distinct().collect())
-        self.rows = checkpointed(logistic.sparse_rows(long_df.join(self.vocab, "term"), docs, "term_index", value, self.dim))
-
-    def fit(self, C: float, penalty: str = "l2", tol: float = 1e-12):
-        """One logistic model per topic, fitted on the training posts."""
-        return logistic.fit_one_vs_rest(self.rows.where(F.col("split") == "train"), self.classes, C, penalty, tol)
-
-    def predict(self, models) -> DataFrame:
-        """``(doc_id, label, probability, prediction)`` of the dev posts."""
-        dev = self.rows.where(F.col("split") == "dev")
-        return logistic.class_probabilities(dev, models, self.classes).select("doc_id", "label", "probability", "prediction")
-
-    def only(self, indices) -> Design:
-        """The same posts with some of the terms."""
-        kept = VectorSlicer(inputCol="all", outputCol="features", indices=[*map(int, indices), self.dim])
-        part = copy.copy(self)
-        part.dim = len(indices)
-        part.rows = kept.transform(self.rows.withColumnRenamed("features", "all")).drop("all")
-        return part
+        indexed = long_df.join(self.vocab, "term")
+        self.classes = sorted(r.label for r in docs.where(F.col("split") == "train").select("label").distinct().collect())
+        self.rows = {
+            name: sparse_rows(
+                indexed.join(docs.where(F.col("split") == name).select("doc_id"), "doc_id", "left_semi"),
+                docs.where(F.col("split") == name).select("doc_id", "label"),
+                "term_index",
+                value,
+                self.dim,
+            )
+            for name in ("train", "dev")
+        }
+
+    def fit(self, Cs, penalty: str = "l2"):
+        """Weights for every (C, class), stacked C-major: rows ``[i*K:(i+1)*K]`` are C number ``i``."""
+        from weft.operators.ovr_solver import fit_batched_logistic
+
+        models = [(c, C) for C in Cs for c in self.classes]
+        return fit_batched_logistic(self.rows["train"], self.dim, models)
+
+    def predict(self, W_c, split: str = "dev") -> DataFrame:
+        from weft.operators.ovr_solver import predict_probabilities
+
+        return predict_probabilities(self.rows[split], W_c, self.classes)
 
     def term_names(self, indices) -> dict[int, str]:
         wanted = [int(i) for i in indices]
@@ -448,16 +452,19 @@ def _counts_design(spark: SparkSession, data_dir: str) -> Design:
     return Design(posts, _long_counts(posts, tx.vectorizer_tokens("clean_text")))
 
 
-def _tfidf_design(posts: DataFrame, toks, stop: DataFrame | None = None) -> Design:
+def _tfidf_design(posts: DataFrame, toks) -> Design:
     counts = _long_counts(posts, toks)
-    if stop is not None:
-        counts = counts.join(stop.select(F.col("word").alias("term")), "term", "left_anti")
     train_ids = posts.where(F.col("split") == "train").select("doc_id")
     n_train = train_ids.count()
     weights = tf.tfidf(counts, counts.join(train_ids, "doc_id", "left_semi"), n_train)
     return Design(posts, weights, "weight")
 
 
+def _per_c(design: Design, W, Cs):
+    k = len(design.classes)
+    return [(C, W[i * k : (i + 1) * k]) for i, C in enumerate(Cs)]
+
+
 def _dev_f1(pred: DataFrame) -> float:
     return evaluate.weighted_scores(pred.select("label", "prediction")).first()["f1"]
 
@@ -466,8 +473,8 @@ def one_vs_rest_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-topic L2 logistic models (penalised bias) for seven values of C; normalised dev probabilities."""
     d = _counts_design(spark, data_dir)
     out = None
-    for C in CS:
-        part = d.predict(d.fit(C)).select("doc_id", F.lit(C).alias("C"), "label", "prediction", "probability")
+    for C, Wc in _per_c(d, d.fit(CS), CS):
+        part = d.predict(Wc).select("doc_id", F.lit(C).alias("C"), "label", "prediction", "probability")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -476,9 +483,8 @@ def weight_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of squared term weights per topic model and C (bias weight excluded)."""
     d = _counts_design(spark, data_dir)
     rows = []
-    for C in CS:
-        norms = (logistic.term_weights(d.fit(C)) ** 2).sum(axis=1)
-        rows += [(float(C), int(c), float(norm)) for c, norm in zip(d.classes, norms)]
+    for C, Wc in _per_c(d, d.fit(CS), CS):
+        rows += [(float(C), int(c), float((Wc[i, :-1] ** 2).sum())) for i, c in enumerate(d.classes)]
     return spark.createDataFrame(rows, "C double, class int, norm double")
 
 
@@ -486,7 +492,7 @@ def top_class_features(spark: SparkSession, data_dir: str, top: int = 5) -> Data
     """The five bigrams with the largest weight per topic, with their weights in every topic."""
     posts = corpus(spark, data_dir)
     d = Design(posts, _long_counts(posts, tx.adjacent_pairs(tx.vectorizer_tokens("clean_text"))))
-    W = logistic.term_weights(d.fit(BIGRAM_C))
+    W = d.fit((BIGRAM_C,))[:, :-1]
     # candidates: the best `top` per class by weight, plus all ties at the cut, then named
     picks = {}
     for i, c in enumerate(d.classes):
@@ -504,7 +510,7 @@ def confident_errors(spark: SparkSession, data_dir: str, top: int = 3) -> DataFr
     """Dev posts the TF-IDF logistic model (C = 100) gets most confidently wrong."""
     posts = corpus(spark, data_dir)
     d = _tfidf_design(posts, tx.vectorizer_tokens("clean_text"))
-    pred = d.predict(d.fit(TFIDF_C))
+    pred = d.predict(d.fit((TFIDF_C,)))
     pos = {c: i + 1 for i, c in enumerate(d.classes)}
     idx = F.element_at(F.create_map(*[x for c, i in pos.items() for x in (F.lit(c), F.lit(i))]), F.col("label"))
     ratio = F.array_max("probability") / F.element_at("probability", idx)
@@ -517,35 +523,67 @@ def preprocessing_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dev F1 and vocabulary size with raw counts, normalised text, TF-IDF and TF-IDF without stopwords."""
     posts = corpus(spark, data_dir)
     stop = stopword_list(read_table(spark, data_dir, "stop_words"), "short")
+    words = [r.word for r in stop.collect()]
     plain = tx.vectorizer_tokens("clean_text")
     variants = [
         ("counts", Design(posts, _long_counts(posts, plain)), COUNTS_C),
         ("normalized", Design(posts, _long_counts(posts, tx.vectorizer_tokens(tx.normalize_words("clean_text")))), COUNTS_C),
         ("tfidf", _tfidf_design(posts, plain), TFIDF_C),
-        ("tfidf_stopwords", _tfidf_design(posts, plain, stop), TFIDF_C),
+        ("tfidf_stopwords", _tfidf_design(posts, F.filter(plain, lambda t: ~t.isin(words))), TFIDF_C),
     ]
     rows = []
     for name, d, C in variants:
-        rows.append((name, int(d.dim), float(_dev_f1(d.predict(d.fit(C))))))
+        rows.append((name, int(d.dim), float(_dev_f1(d.predict(d.fit((C,)))))))
     return spark.createDataFrame(rows, "variant string, vocabulary long, f1 double")
 
 
-def l1_vocabulary(spark: SparkSession, data_dir: str, refit_penalty: str = "l1") -> DataFrame:
-    """For each C: the number of terms that an L1 logistic model of any topic keeps, and
-    the dev F1 of those models and of a refit on just the kept terms.
+def l1_vocabulary(spark: SparkSession, data_dir: str, refit_mix: float = 1.0) -> DataFrame:
+    """For each C: an L1 logistic model per topic, the terms any of them keeps, and a
+    refit on just those terms, with dev F1 before and after.
 
-    The refit has an L1 penalty as well; ``refit_penalty="l2"`` spreads weights instead.
+    ``refit_mix`` is the share of L1 in the refit's penalty; 0 makes it an L2 model.
+    The L1 fits use MLlib's OWL-QN (bias not penalised, unlike the L2 models).
     """
-    d = _counts_design(spark, data_dir)
-    rows = []
-    for C in L1_CS:
-        models = d.fit(C, "l1", L1_TOL)
-        kept = np.flatnonzero((logistic.term_weights(models) != 0).any(axis=0))
-        refit = None
-        if len(kept):
-            part = d.only(kept)
-            refit = float(_dev_f1(part.predict(part.fit(C, refit_penalty, L1_TOL))))
-        rows.append((float(C), int(d.dim), len(kept), float(_dev_f1(d.predict(models))), refit))
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import CountVectorizerModel
+
+    posts = corpus(spark, data_dir).withColumn("toks", tx.vectorizer_tokens("clean_text"))
+    train = posts.where(F.col("split") == "train")
+    terms = sorted(r.t for r in train.select(F.explode("toks").alias("t")).distinct().collect())
+    classes = sorted(r.label for r in train.select("label").distinct().collect())
+    n = train.count()
+
+    def fit_eval(vocab, C, mix=1.0):
+        cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="toks", outputCol="features")
+        data = cv.transform(posts).select("doc_id", "label", "split", "features")
+        tr = data.where(F.col("split") == "train").cache()
+        weights, scored = [], data.where(F.col("split") == "dev").select("doc_id", "label", "features")
+        for c in classes:
+            lr = LogisticRegression(regParam=1.0 / (n * C), elasticNetParam=mix, standardization=False, maxIter=100, tol=1e-6)
+            m = lr.setLabelCol("y").fit(tr.withColumn("y", (F.col("label") == c).cast("double")))
+            weights.append(m.coefficients.toArray())
+            m.setProbabilityCol(f"p{c}").setRawPredictionCol(f"r{c}").setPredictionCol(f"y{c}")
+            scored = m.transform(scored)
+        tr.unpersist()
+        from pyspark.ml.functions import vector_to_array
+
+        probs = F.array(*[vector_to_array(f"p{c}")[1] for c in classes])
+        best = F.array_max(F.transform(probs, lambda p, i: F.struct(p.alias("p"), (-i).alias("neg"))))
+        cls = F.array(*[F.lit(c) for c in classes])
+        pred = scored.select("label", F.element_at(cls, (-best["neg"]) + 1).alias("prediction"))
+        return np.vstack(weights), float(_dev_f1(pred))
+
+    def one_c(C):
+        W, f1 = fit_eval(terms, C)
+        kept = [terms[j] for j in range(W.shape[1]) if (W[:, j] != 0).any()]
+        rf1 = fit_eval(kept, C, refit_mix)[1] if kept else None
+        return (float(C), len(terms), len(kept), f1, rf1)
+
+    # the settings are independent: their (small) jobs run side by side
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(L1_CS)) as pool:
+        rows = list(pool.map(one_c, L1_CS))
     return spark.createDataFrame(rows, "C double, vocabulary long, reduced_vocabulary long, f1 double, reduced_f1 double")
 
 
@@ -562,7 +600,7 @@ def run_topic_classification(spark: SparkSession, posts: DataFrame, out_dir: str
         F.lit("naive_bayes").alias("model"), F.col("alpha").alias("parameter"), "f1"
     )
     d = Design(cleaned, _long_counts(cleaned, tx.vectorizer_tokens("clean_text")))
-    lr_rows = [("logistic", float(C), float(_dev_f1(d.predict(d.fit(C))))) for C in CS]
+    lr_rows = [("logistic", float(C), float(_dev_f1(d.predict(Wc)))) for C, Wc in _per_c(d, d.fit(CS), CS)]
     lr = spark.createDataFrame(lr_rows, "model string, parameter double, f1 double")
     knn.unionByName(nb).unionByName(lr).write.mode("overwrite").parquet(f"{out_dir}/dev_scores")
     return spark.read.parquet(f"{out_dir}/dev_scores")
