@@ -49,6 +49,11 @@ def medium():
     return table_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large():
+    return table_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd():
     return table_dir("odd")

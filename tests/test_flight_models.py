@@ -44,3 +44,39 @@ def test_stacking_counts_cover_test_rows(spark, medium):
     assert sum(r[-1] for r in rows) == test_rows
     sweep = rows_of(fm.flight_tree_sweep_job(spark, medium))
     assert {(r[0], r[1]) for r in sweep} == {(s, d) for s in ("all", "no_weather") for d in (5, 10, 15, 20)}
+
+
+def _accuracy(rows):
+    """Share of correct predictions and of the most frequent label."""
+    total = sum(r["count"] for r in rows)
+    labels = {}
+    for r in rows:
+        labels[r.label] = labels.get(r.label, 0) + r["count"]
+    return sum(r["count"] for r in rows if r.label == r.prediction) / total, max(labels.values()) / total
+
+
+@pytest.mark.parametrize("scale", ["medium", "large"])
+def test_every_tree_keeps_up_with_the_majority(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    rows = fm.flight_tree_sweep_job(spark, folder).collect()
+    groups = {(r.feature_set, r.depth) for r in rows}
+    assert len(groups) == 8
+    for group in groups:
+        correct, majority = _accuracy([r for r in rows if (r.feature_set, r.depth) == group])
+        assert correct >= majority - 0.02, group
+    correct, majority = _accuracy(fm.decision_tree(spark, folder).collect())
+    assert correct >= majority - 0.02
+
+
+def test_single_models_count_every_test_row(spark, medium):
+    usable = duck("SELECT count(*) FROM flights WHERE CANCELLED = 0 AND DIVERTED = 0 AND year(utc2H) = 2018", medium)[0][0]
+    for model in (fm.boosted_trees, fm.elastic_net_logistic, fm.flight_boosted_stacking_job):
+        rows = model(spark, medium).collect()
+        assert sum(r["count"] for r in rows) == usable
+        assert {r.prediction for r in rows} <= {0.0, 1.0}
+
+
+def test_model_comparison(spark, medium):
+    auc = {r.model: r.auc for r in fm.flight_model_comparison_job(spark, medium).collect()}
+    assert auc.keys() == {"random_forest", "boosted_trees", "logistic"}
+    assert auc["random_forest"] >= 0.6 and auc["boosted_trees"] >= 0.6 and 0 <= auc["logistic"] <= 1
