@@ -148,6 +148,8 @@ def _confirmed(members: DataFrame, shingle: int, percent: int) -> DataFrame:
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         values, owner = shingle_sets(pa.array(rows["text"], pa.string()), shingle)
+        if not len(values):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         digests = np.add.reduceat(mixed(values), np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))).view(np.int64)
         own = np.zeros(len(rows), np.int64)
         own[np.unique(owner)] = digests
