@@ -63,6 +63,17 @@ def test_context_decides_weak_kinds():
     assert [s.kind for s in find_spans("IBAN DE89 3704 0044 0532 0130 00")] == ["iban"]
 
 
+def test_account_number_before_capitals_and_numbers():
+    # well-known sample numbers, not real accounts
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for after in ("BIC COBADEFF", "12 EUR", "A", "AND MORE IN CAPITALS", british, "x"):
+        text = f"IBAN {german} {after}"
+        assert text[slice(*find_spans(text)[0][1:3])] == german
+    assert redact(f"{german} {british} OK") == "<IBAN> <IBAN> OK"
+    # what only looks like the start of a number hides none
+    assert redact(f"REF AB12 CDEF {german} BIC") == "REF AB12 CDEF <IBAN> BIC"
+
+
 def test_redaction():
     # invented address and number
     assert redact("mail a.b@c.de or +1 (017) 555-7713 now") == "mail <EMAIL> or <PHONE> now"

@@ -28,7 +28,9 @@ _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01
 _IP = re.compile(r"[0-9](?<![0-9].)[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# looks ahead only, as the capitals and digits that follow may belong to the next number
+_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)(?=([A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])))")
+_IBAN_LEAST = 15
 _ID_NUMBER = re.compile(r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Score of a confirmed span without any context word, per kind.
@@ -81,6 +83,22 @@ def _emails(text: str):
             free = m.end()
 
 
+def _ibans(text: str):
+    """Account numbers that pass the check; words in capitals or numbers may follow them."""
+    free = 0
+    for m in _IBAN.finditer(text):
+        start, end = m.start(), m.end(1)
+        while start >= free and end > start:
+            code = text[start:end].replace(" ", "")
+            if len(code) < _IBAN_LEAST:
+                break
+            if mod97(code):
+                yield start, end
+                free = end
+                break
+            end = text.rfind(" ", start, end)
+
+
 def _candidates(text: str):
     if "@" in text:
         for start, end in _emails(text):
@@ -96,9 +114,8 @@ def _candidates(text: str):
         for m in _PHONE.finditer(text):
             if 10 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in _ID_NUMBER.finditer(text):
         yield "id_number", *m.span()
 
