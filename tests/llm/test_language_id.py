@@ -1,3 +1,4 @@
+import random
 import zlib
 
 from pyspark.sql import functions as F
@@ -13,6 +14,18 @@ def test_held_out_accuracy(spark, medium):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows) > 0
 
 
+def test_long_texts_are_as_clear_as_short_ones(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet")
+    dictionaries = learn_dictionaries(docs)
+    # texts of one language, varied by mixing up their words
+    draw, texts = random.Random(3), []
+    for lang in sorted(dictionaries):
+        words = " ".join(r.text for r in docs.where(F.col("lang") == lang).collect() if r.text).split()
+        texts.append((lang, " ".join(draw.choices(words, k=600_000))))
+    found = spark.createDataFrame(texts, "lang string, text string").select("lang", predict_language(F.col("text"), dictionaries).alias("found"))
+    assert [(r.found.lang, r.found.rejected) for r in found.collect()] == [(lang, False) for lang, _ in texts]
+
+
 def test_odd_texts(spark):
     english, french = "the cat sat on the mat and then it ran away ", "le chat est sur le tapis et puis il est parti "
     # "lang" and "score" also are names of the result's fields

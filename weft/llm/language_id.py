@@ -2,7 +2,9 @@
 
 A text is compressed once per language, each time with a raw-content zstandard
 dictionary made of text in that language. The dictionary that shares most with
-the text gives the smallest output, and names its language.
+the text gives the smallest output, and names its language. A long text is
+compressed in pieces that know nothing of each other: else its own beginning
+would serve as well as any dictionary, and the languages would draw level.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from weft.session import read_table, ship_package
 
 UNKNOWN = "und"
 SHORT = 100
+#: Bytes that are compressed at a time, each time with the dictionary alone.
+PIECE = 4096
 RESULT = "lang string, score double, rejected boolean"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -56,7 +60,7 @@ def predict_language(text: Column, dictionaries: dict[str, bytes], min_margin: f
     """A struct with the language of ``text``, a score and whether it is rejected.
 
     ``score`` is the margin: the share by which the best language compresses
-    better than the runner-up, 0 to 1. A text is rejected when its margin is
+    better than the runner-up, 0 to 1, and does not fade with length. A text is rejected when its margin is
     below ``min_margin``; its ``lang`` still names the best guess. Texts that
     compress to less than ``SHORT`` bytes are not rejected, as a single byte
     decides their margin. Equal sizes go to the language met most often in
@@ -85,7 +89,8 @@ def _dictionary(raw: bytes) -> zstandard.ZstdCompressionDict:
 def _smallest(letters: bytes, coders: list, min_margin: float) -> tuple[str, float, bool]:
     if not letters or not coders:
         return UNKNOWN, 0.0, True
-    sizes = [len(coder.compress(letters)) for _, coder in coders]
+    pieces = [letters[at : at + PIECE] for at in range(0, len(letters), PIECE)]
+    sizes = [sum(len(coder.compress(piece)) for piece in pieces) for _, coder in coders]
     best = min(range(len(sizes)), key=sizes.__getitem__)
     others = sizes[:best] + sizes[best + 1 :]
     margin = (min(others) - sizes[best]) / min(others) if others else 1.0
