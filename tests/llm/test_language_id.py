@@ -42,6 +42,12 @@ def test_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_copies_take_one_place_in_a_dictionary(spark):
+    words = ["apple", "pear", "plum"]
+    labelled = spark.createDataFrame([(w, "en") for w in words * 5], "text string, lang string")
+    assert sorted(learn_dictionaries(labelled, samples=3)["en"].decode().split()) == words
+
+
 def test_without_training_rows(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     assert learn_dictionaries(empty) == {}

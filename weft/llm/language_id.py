@@ -37,17 +37,19 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """One dictionary per language, the most frequent language first.
 
-    Each is made of at most ``samples`` texts of the language, picked by the
-    hash of the text, and at most ``sample_chars`` characters of each, so what
+    Each is made of at most ``samples`` different texts of the language, picked
+    by the hash of the text, and at most ``sample_chars`` characters of each, so what
     reaches the driver is bounded by the number of languages. Rows with a null
     text or language are left out; without any row the result is empty.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy("key", "text")
+    keyed = rows.select("lang", F.substring("text", 1, sample_chars).alias("text"), F.xxhash64("text").alias("key"))
+    # copies share a key and count once
+    keys = keyed.select("lang", "key").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
     picked = (
-        rows.select("lang", F.substring("text", 1, sample_chars).alias("text"), F.xxhash64("text").alias("key"))
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= samples)
+        keyed.join(F.broadcast(keys.where(F.col("n") <= samples)), ["lang", "key"])
+        .groupBy("lang", "n")
+        .agg(F.min("text").alias("text"))
         .groupBy("lang")
         .agg(F.array_sort(F.collect_list(F.struct("n", "text"))).alias("texts"))
     )
