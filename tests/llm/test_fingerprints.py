@@ -53,6 +53,16 @@ def test_sketches_estimate_containment():
     assert containment(*sketches(["ab", "ab"])) == 1 and containment(*sketches(["ab", ""])) == 0
 
 
+def test_short_texts_inside_a_long_one(spark):
+    long = " ".join(str(i * i) for i in range(3000))
+    for size in (3, 15, 16, 50, 100):
+        docs = [(2 * i + j, long if j else long[i * 97 : i * 97 + size]) for i in range(40) for j in range(2)]
+        found = compare_with_edits(spark.createDataFrame(docs, "doc_id long, text string"), 2).collect()
+        assert {r.near_next for r in found} == {1.0}
+    other = [(i, "nothing of the kind" if i % 2 else long) for i in range(10)]
+    assert {r.near_next for r in compare_with_edits(spark.createDataFrame(other, "doc_id long, text string"), 2).collect()} == {0.0}
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     texts = ["some text that repeats itself " * 40, "short", "", None]
     docs = spark.createDataFrame([(t,) for t in texts * 2 + ["filler " * 900]], "text string").repartition(4)

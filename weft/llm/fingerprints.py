@@ -29,10 +29,10 @@ _STEP = int(mixed(np.array([7], np.uint64))[0]) | 1
 _FEW_BYTES = 1 << 20
 
 
-def _shingle_hashes(data: np.ndarray) -> np.ndarray:
-    """A 32-bit hash for the 16 bytes from each place on, A-Z in lower case."""
+def _shingle_hashes(data: np.ndarray, size: int = 16) -> np.ndarray:
+    """A 32-bit hash for the ``size`` bytes (a power of two) from each place on, A-Z in lower case."""
     hashes, width = BYTE_VALUES[data], 1
-    while width < 16 and len(hashes) > width:
+    while width < size and len(hashes) > width:
         hashes = hashes[:-width] + hashes[width:] * np.uint64(pow(_STEP, width, 1 << 64))
         width *= 2
     return mixed(hashes) >> np.uint64(32)
@@ -83,6 +83,20 @@ def containment(a: frozenset[int], b: frozenset[int]) -> float:
     return len(a & b) / min(len(a), len(b))
 
 
+def text_containment(text: str, other: str, a: frozenset[int], b: frozenset[int]) -> float:
+    """The :func:`containment` of two texts whose sketches are ``a`` and ``b``.
+
+    The only hash of a short text may be one that a longer text's sketch never
+    holds. Where a sketch has a single hash, all hashes of both texts are compared.
+    """
+    if min(len(a), len(b)) != 1:
+        return containment(a, b)
+    data = [np.frombuffer(t.encode(), np.uint8) for t in (text, other)]
+    size = min(16, 1 << (min(map(len, data)).bit_length() - 1))
+    first, second = (np.unique(_shingle_hashes(d, size)) for d in data)
+    return len(np.intersect1d(first, second, assume_unique=True)) / min(len(first), len(second))
+
+
 def fingerprint(text: Column) -> Column:
     """The written sketch of each text."""
 
@@ -159,8 +173,8 @@ def _compared(pairs: list[tuple]) -> pd.DataFrame:
             "edited_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in edited],
             "fingerprint": [written(s) for s in own],
             "edited_fingerprint": [written(s) for s in other],
-            "near_edited": [containment(a, b) for a, b in zip(own, other)],
-            "near_next": [containment(a, b) for a, b in zip(own, following)],
+            "near_edited": [text_containment(text, new, a, b) for (_, text, _), new, a, b in zip(pairs, edited, own, other)],
+            "near_next": [text_containment(text, after, a, b) for (_, text, after), a, b in zip(pairs, own, following)],
         }
     )
 
