@@ -21,6 +21,19 @@ def test_page_without_article_element():
     assert main_text(page) == f"Title {text.strip()} End."
 
 
+def test_short_parts_of_a_long_article():
+    paragraphs = [f"Paragraph {i} has a good many words, " + "and goes on for quite some time " * 20 + "." for i in range(8)]
+    cells, notes = [f"cell {i}" for i in range(20)], [f"Note {i}." for i in range(12)]
+    table = "<table>" + "".join(f"<tr><td>{c}</td></tr>" for c in cells) + "</table>"
+    section = "<section>" + "".join(f"<div>{n}</div>" for n in notes) + "</section>"
+    wanted = " ".join(paragraphs[:4] + cells + paragraphs[4:] + notes)
+    inner = "".join(f"<p>{p}</p>" for p in paragraphs[:4]) + table + "".join(f"<p>{p}</p>" for p in paragraphs[4:]) + section
+    links = "<div>" + "<a href=/>Link</a> " * 9 + "</div>"
+    for element in ("article", "main"):
+        page = f"<body>{links * 5}<{element}>{inner}<nav>{links}</nav></{element}>{links * 5}</body>"
+        assert main_text(page) == wanted
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p>") == main_text("<!-- x -->") == ""
     assert main_text("only text") == "only text"

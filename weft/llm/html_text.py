@@ -3,7 +3,8 @@
 The parser's events cut a page into lines at block elements. Each line has a
 ratio of text to tags; the ratios are smoothed with a Gaussian, and lines above
 the spread of the smoothed values are content. The element that holds content
-lines is a content region, so its short paragraphs and headings stay too.
+lines is a content region, so its short paragraphs and headings stay too. An
+article or main element is one region with all that stands in it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,11 @@ INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 #: Elements that can be a content region.
-REGIONS = frozenset("html body main article section div td blockquote".split())
+REGIONS = frozenset("html body main article section div".split())
+#: Regions that are not divided any further.
+WHOLE = frozenset("main article".split())
+#: Elements that only their own end tag or that of another of them closes.
+ENCLOSING = REGIONS | {"td", "blockquote"}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Words in class, id or role that mark furniture.
 FURNITURE_NAMES = re.compile(
@@ -45,7 +50,8 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # element, whether its text is left out, region
+        # element, whether its text is left out, region, whether that is an article or main element's
+        self.open: list[tuple[str, bool, int, bool]] = []
         self.text: list[str] = []
         self.tags = 0
         self.regions = 0
@@ -62,16 +68,16 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        _, out, region = self.open[-1] if self.open else ("", False, 0)
+        _, out, region, whole = self.open[-1] if self.open else ("", False, 0, False)
         # a page's header is furniture, an article's own header is not
-        article = any(name == "article" for name, _, _ in self.open) if tag == "header" else True
+        article = any(name == "article" for name, *_ in self.open) if tag == "header" else True
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         out = out or tag in HIDDEN or tag in FURNITURE or not article
         out = out or bool(names and tag not in ("html", "body", "article", "main") and FURNITURE_NAMES.search(names))
-        if tag in REGIONS:
+        if tag in REGIONS and not whole:
             self.regions += 1
-            region = self.regions
-        self.open.append((tag, out, region))
+            region, whole = self.regions, tag in WHOLE
+        self.open.append((tag, out, region, whole))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -82,7 +88,7 @@ class _Lines(HTMLParser):
             if name == tag:
                 del self.open[i:]
                 break
-            if name in REGIONS and tag not in REGIONS:
+            if name in ENCLOSING and tag not in ENCLOSING:
                 break  # a stray end tag closes nothing outside its region
 
     def handle_data(self, data: str) -> None:
