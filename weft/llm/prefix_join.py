@@ -98,10 +98,9 @@ def _meetings(sets: DataFrame, percent: int, folder: str) -> DataFrame:
         .agg(F.collect_list(F.struct("rank", "token", "costly")).alias("shared"))
         .withColumn("base", base)
         .withColumn("most", most)
-        .where(F.size("shared") >= 1)
+        .where(F.size("shared") >= F.col("most"))
         .withColumn("level", level)
         .withColumn("cheap", F.col("level") <= F.col("most"))
-        .where(F.col("cheap") | (F.size("shared") >= F.col("most")))
     )
     kept = F.filter("shared", lambda s: ~F.col("cheap") | (~s["costly"] & (s["rank"] < F.col("base") + F.col("level") - 1)))
     grown.select("id", F.explode(F.transform(kept, lambda s: s["token"])).alias("token")).write.parquet(f"{folder}/kept")
