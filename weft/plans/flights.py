@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import flights as fl
-from weft.operators import network
+from weft.operators import history, network
 from weft.session import fresh_dir, read_table
 
 SELECT_EXCLUDE = ("DEP_DEL15", "DEP_DELAY", "utc", "utc2H")
@@ -124,6 +124,17 @@ def flight_delay_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_delay_profile(spark, flights_table(spark, data_dir), fresh_dir(spark, "delay_profile"))
 
 
+def run_flight_history(spark: SparkSession, flights: DataFrame, path: str) -> DataFrame:
+    """Write the recent-delay inputs of every flight, replacing earlier ones, and return them."""
+    history.flight_history(flights).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def flight_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent delays of each flight's aircraft and airport, as known two hours before departure."""
+    return run_flight_history(spark, flights_table(spark, data_dir), fresh_dir(spark, "flight_history"))
+
+
 # ------------------------------------------------------------- reference SQL
 
 _DELAYS = fl.DELAY_COLUMNS
