@@ -68,6 +68,17 @@ def test_every_tree_keeps_up_with_the_majority(spark, request, scale):
     assert correct >= majority - 0.02
 
 
+@pytest.mark.parametrize("scale", ["medium", "large"])
+@pytest.mark.parametrize("job", [fm.flight_stacking_job, fm.flight_boosted_stacking_job])
+def test_stacked_models_keep_up_with_the_majority(spark, request, scale, job):
+    rows = job(spark, request.getfixturevalue(scale)).collect()
+    correct, majority = _accuracy(rows)
+    assert correct >= majority - 0.01
+    for base in {"rf_pred", "rf1_pred", "rf2_pred", "gbt_pred"} & set(rows[0].asDict()):
+        counts = {(label, p): sum(r["count"] for r in rows if (r.label, r[base]) == (label, p)) for label in (0.0, 1.0) for p in (0.0, 1.0)}
+        assert _balanced([(*k, n) for k, n in counts.items()]) >= 0.55, base
+
+
 def test_single_models_count_every_test_row(spark, medium):
     usable = duck("SELECT count(*) FROM flights WHERE CANCELLED = 0 AND DIVERTED = 0 AND year(utc2H) = 2018", medium)[0][0]
     for model in (fm.boosted_trees, fm.elastic_net_logistic, fm.flight_boosted_stacking_job):

@@ -2,9 +2,12 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck, rows_of
 from weft.plans import streams
+from weft.plans.flight_models import save_forest
 from weft.streaming import jobs
 
 
@@ -57,3 +60,26 @@ def test_post_scoring_matches_batch(spark, medium):
     got = rows_of(streams.streaming_post_scoring(spark, medium))
     assert_same_rows(got, duck(streams.STREAMING_POST_SCORING_SQL, medium))
     assert len({r[0] for r in got}) == len(got)
+
+
+def test_flight_scoring_equals_batch_after_restart(spark, medium, tmp_path):
+    save_forest(spark, medium, f"{tmp_path}/model")
+    folder = _split_table(os.path.join(medium, "flights.parquet"), "flights", 4)
+    staged = tempfile.mkdtemp(prefix="stream-in-")
+    run = [spark, staged, "*", f"{tmp_path}/model", f"{tmp_path}/checkpoint", f"{tmp_path}/out"]
+    files = sorted(os.listdir(folder))
+    for part in (files[:1], [], files[1:]):
+        for f in part:
+            os.link(os.path.join(folder, f), os.path.join(staged, f))
+        jobs.run_flight_scoring(*run)
+    flights = spark.read.parquet(f"{medium}/flights.parquet")
+    # a flight's outcome must not matter
+    blind = flights.withColumns({c: F.lit(None).cast("double") for c in ("DEP_DELAY", "DEP_DEL15", "CANCELLED", "DIVERTED")})
+    batch = jobs.score_flights(blind, RandomForestClassificationModel.load(f"{tmp_path}/model"))
+    assert_same_rows(rows_of(jobs.read_scored_flights(spark, f"{tmp_path}/out")), rows_of(batch))
+
+
+def test_flight_scoring_of_one_file(spark, medium):
+    got = streams.streaming_flight_scoring(spark, medium).collect()
+    assert len(got) == duck("SELECT count(*) FROM flights WHERE year(utc2H) = 2018", medium)[0][0]
+    assert all(r.prediction == float(r.probability > 0.5) for r in got)

@@ -29,6 +29,8 @@ INDEXED_COLUMNS = ("OP_UNIQUE_CARRIER", "ORIGIN", "DEST")
 ROC_SCORES = ("prev_dep_delay_fair_1", "mean_prev_dep_delay", "outbound_delay_2H", "od_median_delay_2H")
 TREE_DEPTHS = (5, 10, 15, 20)
 MIN_LEAF_SHARE = 0.005  # smaller leaves only learn noise
+#: The meta model trusts predictions on training rows, so its base models must not fit them too closely.
+STACKED_LEAF_SHARE = 0.05
 MAX_BINS = 350
 
 
@@ -159,11 +161,22 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree_sweep(spark, data_dir, depths=(10,), sets={"all": fl.TREE_FEATURES}).drop("feature_set", "depth")
 
 
+def weighted_forest(seed: int = SEED, **settings) -> RandomForestClassifier:
+    """A forest of 50 trees that gives both labels the same weight."""
+    return RandomForestClassifier(numTrees=50, weightCol="weight", seed=seed, **settings)
+
+
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted forest of 50 trees on the 22 boosted-stacking features."""
     train, test, data = _prepared(spark, data_dir, fl.BOOSTED_FEATURES)
-    m = RandomForestClassifier(numTrees=50, weightCol="weight", seed=SEED).fit(train)
-    return _confusion_of(m, test)
+    return _confusion_of(weighted_forest().fit(train), test)
+
+
+def save_forest(spark: SparkSession, data_dir: str, model_dir: str) -> None:
+    """Fit the forest of :func:`random_forest` on the training years and save it."""
+    train, _, data = _prepared(spark, data_dir, fl.BOOSTED_FEATURES)
+    weighted_forest().fit(train).write().overwrite().save(model_dir)
+    data.unpersist()
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,9 +219,9 @@ def flight_boosted_stacking_job(spark: SparkSession, data_dir: str) -> DataFrame
     stacked = en.fit_stacked(
         train,
         [
-            ("rf1_pred", RandomForestClassifier(numTrees=50, weightCol="weight", seed=SEED)),
-            ("rf2_pred", RandomForestClassifier(numTrees=50, weightCol="weight", seed=SEED + 1)),
-            ("gbt_pred", GBTClassifier(maxIter=50, weightCol="weight", seed=SEED)),
+            ("rf1_pred", weighted_forest(minWeightFractionPerNode=STACKED_LEAF_SHARE)),
+            ("rf2_pred", weighted_forest(SEED + 1, minWeightFractionPerNode=STACKED_LEAF_SHARE)),
+            ("gbt_pred", GBTClassifier(maxIter=50, weightCol="weight", minWeightFractionPerNode=STACKED_LEAF_SHARE, seed=SEED)),
         ],
         LogisticRegression(),
     )

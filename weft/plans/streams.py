@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weft.plans.flight_models import save_forest
 from weft.session import fresh_dir, read_table
 from weft.streaming import jobs
 
@@ -32,6 +33,14 @@ def streaming_post_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_predictions(spark, f"{work}/predictions")
 
 
+def streaming_flight_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departure-delay predictions for flights as they arrive, by a forest fitted on earlier years."""
+    work = fresh_dir(spark, "flight_scoring")
+    save_forest(spark, data_dir, f"{work}/model")
+    jobs.run_flight_scoring(spark, *jobs.table_files(spark, f"{data_dir}/flights.parquet"), f"{work}/model", f"{work}/checkpoint", f"{work}/predictions")
+    return jobs.read_scored_flights(spark, f"{work}/predictions")
+
+
 # ------------------------------------------------------------- reference SQL
 
 STREAMING_ROUTE_DELAYS_SQL = """

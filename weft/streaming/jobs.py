@@ -1,4 +1,4 @@
-"""Incremental versions of three batch queries.
+"""Incremental versions of batch queries.
 
 * Route delays: a stateful streaming aggregation (no watermark, so rows that
   arrive late still update their group). Each micro-batch writes only the
@@ -11,6 +11,9 @@
   stream starts, and applied to each micro-batch of test posts; each batch's
   predictions are written to their own folder, so replaying a batch after a
   failure rewrites the same files instead of adding duplicates.
+* Flight scoring: a saved forest is reloaded when the stream starts and scores
+  flights two hours ahead; predictions are appended through the exactly-once
+  file sink.
 
 The micro-batch writers overwrite a folder derived from the batch id, which
 makes a replayed batch idempotent.
@@ -18,13 +21,17 @@ makes a replayed batch idempotent.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.text import vectorizer_tokens
+from weft.operators import flights as fl
 from weft.operators import textfeatures as tf
 from weft.operators.classify import NaiveBayesModel
 from weft.operators.cooccurrence import ngram_words
+from weft.operators.ensembles import assembler
 from weft.sources.lines import scan_ngram_lines
 from weft.sources.posts import clean_text
 
@@ -147,3 +154,37 @@ def run_post_scoring(
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
     """The predictions written by every scored micro-batch."""
     return spark.read.parquet(output).select("doc_id", "label", "prediction")
+
+
+SCORED_FLIGHT_SCHEMA = "utc timestamp, OP_CARRIER_AIRLINE_ID int, OP_CARRIER_FL_NUM int, ORIGIN string, DEST string, probability double, prediction double"
+
+
+def score_flights(flights: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+    """The probability that each flight of the test year leaves 15 or more minutes late.
+
+    Reads nothing that is unknown before departure, so cancelled and diverted
+    flights are scored like others. Missing features count as 0.
+    """
+    features = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in fl.BOOSTED_FEATURES]
+    rows = flights.where(fl.is_test()).select("utc", "OP_CARRIER_AIRLINE_ID", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", *features)
+    scored = model.transform(assembler(fl.BOOSTED_FEATURES).transform(rows)).withColumn("probability", vector_to_array("probability")[1])
+    return scored.select("utc", "OP_CARRIER_AIRLINE_ID", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "probability", (F.col("probability") > 0.5).cast("double").alias("prediction"))
+
+
+def run_flight_scoring(spark: SparkSession, folder: str, file_glob: str, model_dir: str, checkpoint: str, output: str) -> None:
+    """Append predictions for every flight file available now, then stop; rerun to pick up new files."""
+    model = RandomForestClassificationModel.load(model_dir)
+    q = (
+        score_flights(_source(spark, folder, file_glob), model)
+        .writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def read_scored_flights(spark: SparkSession, output: str) -> DataFrame:
+    """The predictions of all completed micro-batches."""
+    return spark.read.schema(SCORED_FLIGHT_SCHEMA).parquet(output)
