@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import tokens
+from weft.operators.hot import hot_keys, spread_join
 from weft.operators.ranking import global_rank
 
 
@@ -47,7 +48,7 @@ def tfidf(counts: DataFrame, train_counts: DataFrame, n_train: int, id_col: str
     idf = doc_frequencies(train_counts, id_col, term).select(
         term, (F.log((F.lit(1.0) + F.lit(n_train)) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0)).alias("idf")
     )
-    raw = counts.join(idf, term).select(id_col, term, (F.col("count") * F.col("idf")).alias("raw"))
+    raw = spread_join(counts, idf, term, hot_keys(counts, term)).select(id_col, term, (F.col("count") * F.col("idf")).alias("raw"))
     norms = raw.groupBy(id_col).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
     return raw.join(norms, id_col).select(id_col, term, (F.col("raw") / F.col("norm")).alias("weight"))
 

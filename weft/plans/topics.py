@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weft.functions import text as tx
 from weft.operators import classify, evaluate
 from weft.operators import textfeatures as tf
+from weft.operators.hot import hot_keys, spread_join
 from weft.session import checkpointed, read_table
 from weft.sources.posts import labelled_corpus as clean_posts
 from weft.sources.posts import stopword_list
@@ -103,7 +104,8 @@ class Features:
         train_ids = split.where(F.col("split") == "train").select("doc_id")
         self.train_counts_raw = raw.join(train_ids, "doc_id", "left_semi")
         self.terms = self.train_counts_raw.select("term").distinct()
-        self.counts = raw.join(self.terms, "term", "left_semi")  # (doc_id, term, count), training terms only
+        self.hot = hot_keys(raw, "term")
+        self.counts = spread_join(raw, self.terms, "term", self.hot, "left_semi")  # (doc_id, term, count), training terms only
         self.docs = split
         self._vocab = None
 
@@ -115,7 +117,7 @@ class Features:
         return self._vocab
 
     def indexed_counts(self) -> DataFrame:
-        return self.counts.join(self.vocab, "term")
+        return spread_join(self.counts, self.vocab, "term", self.hot)
 
     def docs_of(self, name: str) -> DataFrame:
         return self.docs.where(F.col("split") == name).select("doc_id", "label")
