@@ -1,3 +1,5 @@
+import pytest
+
 from weft.llm.html_text import main_text, page_texts
 
 # a made-up page
@@ -34,6 +36,32 @@ def test_short_parts_of_a_long_article():
         assert main_text(page) == wanted
 
 
+LONG = "A sentence that is long enough to be content. " * 4
+END = "The last words of a long article, with something to say."
+
+
+@pytest.mark.parametrize(
+    ("page", "wanted"),
+    [
+        # made-up pages that leave out end tags, as HTML allows
+        (f"<html><head><title>T</title><body><article><p>{LONG}<p>{END}</article>", f"{LONG}{END}"),
+        (f"<title>T</title><meta charset=utf-8><article><p>{LONG}</article>", LONG.strip()),
+        (f"<head><title>T</title><p>{LONG}<p>{END}", f"{LONG}{END}"),
+        (f"<article><p>{LONG}<p class='share'>Share this<p>{END}</article>", f"{LONG}{END}"),
+        (f"<article><p>{LONG}<p class=share>Share this<h2>More</h2><p>{END}</article>", f"{LONG}More {END}"),
+        (f"<article><ul><li class=ad>Buy it<li>{LONG}<li>{END}</ul></article>", f"{LONG}{END}"),
+        (f"<article><table><tr><td class=promo>Buy it<td>{LONG}<tr><th>Total<td>{END}</table></article>", f"{LONG}Total {END}"),
+        (f"<article><dl><dt class=ad>Buy<dd>{LONG}<dt>Word<dd>{END}</dl></article>", f"{LONG}Word {END}"),
+        (f"<article><ul><li class=menu><ul><li>One<li>Two</ul><li>{LONG}</ul><p>{END}</article>", f"{LONG}{END}"),
+        # an article in a main element is the content, cards of other articles are not all of it
+        (f"<main><section><h2>Latest headlines</h2><p>Something else happened.</section><article><h1>Title</h1><p>{LONG}</article></main>", f"Title {LONG.strip()}"),
+        (f"<main><h1>Title</h1><p>{LONG}<p>{LONG}<p>{END}<div><article>x</article></div></main>", f"Title {LONG}{LONG}{END}"),
+    ],
+)
+def test_hand_written_pages(page, wanted):
+    assert main_text(page) == wanted
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p>") == main_text("<!-- x -->") == ""
     assert main_text("only text") == "only text"
