@@ -22,7 +22,7 @@ from weft.llm.words import BYTE_VALUES, mixed, text_bytes
 from weft.session import read_table, ship_package
 
 #: One hash in this many is kept.
-SCALE = 32
+SCALE = 16
 _DIGITS = 8
 _LIMIT = (1 << 4 * _DIGITS) // SCALE
 _STEP = int(mixed(np.array([7], np.uint64))[0]) | 1
@@ -77,26 +77,16 @@ def written(sketch: frozenset[int]) -> str:
 
 
 def containment(a: frozenset[int], b: frozenset[int]) -> float:
-    """Estimated share of the smaller text that the other contains; 1 for two empty texts."""
+    """Estimated share of the smaller text that the other contains; 1 for two empty texts.
+
+    Depends on the sketches alone. Texts of some 150 bytes or more have hashes to
+    compare; a shorter one is sure to match only an equal text.
+    """
     if not a or not b:
         return float(a == b)
     return len(a & b) / min(len(a), len(b))
 
 
-def text_containment(text: str, other: str, a: frozenset[int], b: frozenset[int]) -> float:
-    """The :func:`containment` of two texts whose sketches are ``a`` and ``b``.
-
-    The only hash of a short text may be one that a longer text's sketch never
-    holds. Where a sketch has a single hash, all hashes of both texts are compared.
-    """
-    if min(len(a), len(b)) != 1:
-        return containment(a, b)
-    data = [np.frombuffer(t.encode(), np.uint8) for t in (text, other)]
-    size = min(16, 1 << (min(map(len, data)).bit_length() - 1))
-    first, second = (np.unique(_shingle_hashes(d, size)) for d in data)
-    return len(np.intersect1d(first, second, assume_unique=True)) / min(len(first), len(second))
-
-
 def fingerprint(text: Column) -> Column:
     """The written sketch of each text."""
 
@@ -173,8 +163,8 @@ def _compared(pairs: list[tuple]) -> pd.DataFrame:
             "edited_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in edited],
             "fingerprint": [written(s) for s in own],
             "edited_fingerprint": [written(s) for s in other],
-            "near_edited": [text_containment(text, new, a, b) for (_, text, _), new, a, b in zip(pairs, edited, own, other)],
-            "near_next": [text_containment(text, after, a, b) for (_, text, after), a, b in zip(pairs, own, following)],
+            "near_edited": [containment(a, b) for a, b in zip(own, other)],
+            "near_next": [containment(a, b) for a, b in zip(own, following)],
         }
     )
 
