@@ -1,16 +1,18 @@
 """Exact Jaccard join of word n-gram sets with prefixes that adapt to their cost.
 
 Put the shingles of all sets in one order. Two sets that share at least ``need``
-shingles share at least m of the first ``size - need + m`` of each. With m = 1 that
-is the usual prefix filter, which breaks down on shingles that a great many sets
-hold. Here a set whose prefix holds such costly shingles gets a longer prefix and
-must share more of it: more than it has costly ones. So at least one of the shared
-shingles is cheap, and only cheap ones are used to bring documents together. Sets
-that consist of costly shingles keep them; those are mostly copies of each other.
-
-Documents brought together are compared in groups, again through prefixes, now
-ordered by how rare a shingle is in the group, and every link is confirmed on the
-full sets. Documents with equal sets count as one from the start.
+shingles share at least m of the first ``size - need + m`` of each. So a longer prefix
+asks for more shared shingles, and tells more.
+
+A first pass takes long prefixes in an arbitrary order, which needs no counts of whole
+sets, and drops all documents that share too few of theirs with any other. Most have
+no similar document and end here. The rest put their whole sets in order of rarity
+and meet where the shortest prefixes (m = 1) share a shingle.
+
+Documents brought together are compared in groups. There each one's prefix grows with
+the number of candidates that its shingles promise, and a pair must share as many more
+of them (the smaller m of the two) before it is compared on the full sets. Documents
+with equal sets count as one from the start.
 """
 
 from __future__ import annotations
@@ -25,14 +27,13 @@ from pyspark.sql import functions as F
 
 from weft.llm.near_duplicates import connected_components
 from weft.llm.words import mixed, parts, shingle_sets
+from weft.operators.sizing import bounded_broadcast
 from weft.session import fresh_dir, read_table, ship_package
 
-#: A shingle that more sets hold is costly: it brings together too many of them.
-COSTLY = 16
 #: A prefix grows by at most one shingle in so many of its set.
 GROWTH = 16
-#: Shingles that one task compares.
-TASK_SHINGLES = 4_000_000
+#: Shingles of a group from which on it is split over several tasks.
+TASK_SHINGLES = 2_000_000
 #: Members of a group of several tasks that all of its tasks see.
 PIVOTS = 64
 
@@ -76,37 +77,55 @@ def _described(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, d0 long, d1 long, prefix array<long>")
 
 
-def _meetings(sets: DataFrame, percent: int, folder: str) -> DataFrame:
+def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """``members`` (with doc_id) and their texts; only these texts travel if the list is of a size to broadcast."""
+    return docs.where("text is not null").join(bounded_broadcast(members, members.count()), "doc_id")
+
+
+def _whole_sets(members: DataFrame, shingle: int) -> DataFrame:
+    """id, size and all shingles of each member; of rows with the same doc_id those that hold the set."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches, "text"):
+            values, owner = shingle_sets(batch.column("text"), shingle)
+            sizes = np.bincount(owner, minlength=len(batch)).astype(np.int64)
+            full = np.flatnonzero(sizes)
+            own = np.zeros(len(batch), np.int64)
+            if len(full):
+                own[full] = _digests(values, (np.cumsum(sizes) - sizes)[full])
+            right = (own == batch.column("id").to_numpy()) & (sizes > 0)
+            tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes[right])).astype(np.int32)), pa.array(values[right[owner]].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id").filter(pa.array(right)), pa.array(sizes[right]), tokens], names=["id", "size", "tokens"])
+
+    return members.select("id", "text").mapInArrow(describe, "id long, size long, tokens array<long>")
+
+
+def _meetings(sets: DataFrame, docs: DataFrame, shingle: int, percent: int, folder: str) -> DataFrame:
     """Links (a, b) that join all sets which may be similar, through shingles they share."""
     spark = sets.sparkSession
-    held = sets.select("id", "size", F.posexplode("prefix").alias("rank", "token"))
-    # written first, so that the join below can split a shingle that most sets hold
-    held.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token", (F.col("sets") > COSTLY).alias("costly")).write.parquet(f"{folder}/shared")
-    shared = held.join(spark.read.parquet(f"{folder}/shared"), "token")
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # whoever shares too little of the longest prefix has no partner; no partner's own is shorter than so much
+    held = sets.select("id", F.explode("prefix").alias("token"))
+    shared = held.join(stored(held.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token"), "shared"), "token")
     size = F.col("size")
-    base = size - F.ceil(size * percent / 100) + 1
-    # no partner is smaller than this share, so none has a shorter longest prefix
-    most = 1 + F.floor(F.ceil(size * percent / 100) / GROWTH)
-    level = F.aggregate(
-        F.array_sort(F.transform(F.filter("shared", lambda s: s["costly"]), lambda s: s["rank"].cast("long"))),
-        F.lit(1).cast("long"),
-        lambda level, rank: F.when(rank < F.col("base") + level - 1, level + 1).otherwise(level),
-    )
-    grown = (
-        shared.groupBy("id", "size")
-        .agg(F.collect_list(F.struct("rank", "token", "costly")).alias("shared"))
-        .withColumn("base", base)
-        .withColumn("most", most)
-        .where(F.size("shared") >= F.col("most"))
-        .withColumn("level", level)
-        .withColumn("cheap", F.col("level") <= F.col("most"))
-    )
-    kept = F.filter("shared", lambda s: ~F.col("cheap") | (~s["costly"] & (s["rank"] < F.col("base") + F.col("level") - 1)))
-    grown.select("id", F.explode(F.transform(kept, lambda s: s["token"])).alias("token")).write.parquet(f"{folder}/kept")
-    keepers = spark.read.parquet(f"{folder}/kept")
-    keepers.groupBy("token").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").select("token", "lead").write.parquet(f"{folder}/leads")
-    return keepers.join(spark.read.parquet(f"{folder}/leads"), "token").where("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
+    need = F.ceil(size * percent / 100)
+    found = shared.groupBy("id").agg(F.count("*").alias("matches")).join(sets.select("id", "doc_id", "size"), "id")
+    left = stored(found.where(F.col("matches") >= 1 + F.floor(need / GROWTH)).select("id", "doc_id"), "left")
+
+    # the others meet in the usual prefixes of their whole sets, rarest shingles first
+    whole = stored(_whole_sets(_with_texts(left, docs), shingle), "whole").select("id", "size", F.explode("tokens").alias("token"))
+    rare = stored(whole.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "rare")
+    ordered = whole.join(rare, "token").groupBy("id", "size").agg(F.sort_array(F.collect_set(F.struct("sets", "token"))).alias("shared"))
+    places = (size - need + 1 - (size - F.size("shared"))).cast("int")
+    kept = ordered.withColumn("places", places).where("places > 0").select("id", F.explode(F.slice("shared", F.lit(1), F.col("places"))).alias("s"))
+    kept = stored(kept.select("id", "s.token"), "kept")
+    # written first, so that the join can split a shingle that most sets hold
+    leads = stored(kept.groupBy("token").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").select("token", "lead"), "leads")
+    return kept.join(leads, "token").where("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
 
 
 def _ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -234,22 +253,22 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, task_sh
     sets = described.where("d0 is not null").groupBy(F.col("d0").alias("id"), "d1")
     sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    grouped = connected_components(_meetings(sets, percent, folder), f"{folder}/met")
+    grouped = connected_components(_meetings(sets, docs, shingle, percent, folder), f"{folder}/met")
 
     sized = grouped.join(sets.select("id", "doc_id", "size"), "id")
     sized.write.parquet(f"{folder}/sized")
     sized = spark.read.parquet(f"{folder}/sized")
     totals = sized.groupBy("component").agg(F.sum("size").alias("total"), F.count("*").alias("count"))
-    tasks = (sized.agg(F.sum("size")).first()[0] or 0) // task_shingles + 1
+    # small groups are dealt out at random, so tasks are made small enough for a few too many
+    tasks = 4 * (sized.agg(F.sum("size")).first()[0] or 0) // task_shingles + 1
     placed = sized.join(totals, "component").withColumn("blocks", F.ceil(F.col("total") / task_shingles)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     whole = placed.where("blocks = 1").select("id", "doc_id", F.pmod(F.xxhash64("component"), F.lit(tasks)).alias("task"), F.lit(-1).cast("long").alias("block"), F.lit(0).cast("long").alias("guest"))
     # a group too large for a task is split; the pivots tie its parts together
     split = placed.where("blocks > 1")
     pivot = F.pmod(F.xxhash64("id", F.lit("pivot")), F.greatest(F.lit(1), F.floor(F.col("count") / PIVOTS))) == 0
     seen = split.withColumn("block", F.explode(F.when(pivot, _number(F.col("blocks"))).otherwise(F.array("block"))))
-    texts = docs.where("text is not null")
     members = whole.union(seen.select("id", "doc_id", F.col("component").alias("task"), "block", F.lit(0).cast("long")))
-    _links(members.join(texts, "doc_id"), shingle, percent).write.parquet(f"{folder}/links")
+    _links(_with_texts(members, docs), shingle, percent).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     groups = connected_components(links, f"{folder}/linked")
 
@@ -263,7 +282,7 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, task_sh
         outside = parted.where("part <> largest").withColumn("guest", F.pmod(F.xxhash64("id", F.lit("guest")), "guests")).withColumn("block", F.explode(_number(F.col("blocks"))))
         columns = ["id", "doc_id", F.col("component").alias("task"), "block", "guest"]
         members = everyone.select(columns).union(outside.select(columns)).distinct()
-        more = _links(members.join(texts, "doc_id"), shingle, percent)
+        more = _links(_with_texts(members, docs), shingle, percent)
         groups = connected_components(links.union(more), f"{folder}/relinked")
 
     found = sets.select("id", "d1", "doc_id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
