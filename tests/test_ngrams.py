@@ -80,7 +80,7 @@ worst of times it was	1	1	1"""
     }
     stop = spark.createDataFrame([Row(word=w) for w in ["it", "the", "was", "of"]])
     vocab = co.vocabulary_basis(ngram, stop, 10, 10)
-    stripes = {r.term: r.neighbors for r in co.basis_stripes(ngram, vocab, 10).collect()}
+    stripes = {r.term: r.neighbors for r in co.basis_stripes(ngram, vocab).collect()}
     assert stripes == {
         "times": ["age", "best", "worst"],
         "age": ["foolishness", "times", "wisdom"],
@@ -125,7 +125,8 @@ def test_synonym_detection_job_matches_sql_and_reuses_vocabulary(spark, medium,
     out = str(tmp_path / "job")
     lines = read_table(spark, medium, "ngram_lines")
     stop = read_table(spark, medium, "stop_words")
-    got = rows_of(run_synonym_detection(spark, lines, stop, out, 1000, 100))
+    first = run_synonym_detection(spark, lines, stop, out, 1000, 100)
+    got = rows_of(first)
     sql = ngrams.stripes_sql(1000, 100) + ngrams.TERM_SIMILARITY_SQL[len(ngrams.stripes_sql()):] + (
         "SELECT term_a, term_b, size_a, size_b, shared, cosine, jaccard, overlap, dice FROM scored"
     )
@@ -136,6 +137,7 @@ def test_synonym_detection_job_matches_sql_and_reuses_vocabulary(spark, medium,
     assert report.where("which = 'top'").count() == min(20, len(got))
     saved = sorted(os.listdir(out + "/vocabulary"))
     assert_same_rows(rows_of(run_synonym_detection(spark, lines, stop, out, 1000, 100)), got)
+    assert_same_rows(rows_of(first), got)  # still readable
     assert sorted(os.listdir(out + "/vocabulary")) == saved
     # other lines or parameters give the result of a fresh run
     for changed, sizes in ((lines, (50, 5)), (lines.where("crc32(line) % 2 = 0"), (50, 5))):

@@ -93,6 +93,7 @@ def basis_stripes(ngrams: DataFrame, vocabulary: DataFrame, vocabulary_rows: int
     ``vocabulary_rows`` is the vocabulary's size bound (its ``n_total``); the
     vocabulary is counted when it is not given.
     """
+    vocabulary_rows = vocabulary.count() if vocabulary_rows is None else vocabulary_rows
     terms = bounded_broadcast(vocabulary.select(F.col("word").alias("term")), rows=vocabulary_rows)
     basis = bounded_broadcast(vocabulary.where("is_basis").select(F.col("word").alias("neighbor")), rows=vocabulary_rows)
     lines = ngrams.select(F.array_distinct(ngram_words()).alias("ws"))

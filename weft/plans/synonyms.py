@@ -13,6 +13,7 @@ Steps, each leaving a table in the output folder:
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +73,10 @@ def run_synonym_detection(
     write_stripes(co.basis_stripes(scan.valid, vocab, vocabulary_rows=n_total), f"{out_dir}/stripes")
     stripes = read_stripes(spark, f"{out_dir}/stripes")
 
-    co.stripe_pairs(stripes).write.mode("overwrite").parquet(f"{out_dir}/pairs")
-    pairs = spark.read.parquet(f"{out_dir}/pairs")
+    # a folder for each run, so that a later one leaves earlier results readable
+    pairs_path = f"{out_dir}/pairs/{uuid.uuid4().hex[:12]}"
+    co.stripe_pairs(stripes).write.parquet(pairs_path)
+    pairs = spark.read.parquet(pairs_path)
 
     best = pairs.orderBy(F.desc("cosine"), "term_a", "term_b").limit(report_pairs).withColumn("which", F.lit("top"))
     worst = pairs.orderBy(F.asc("cosine"), F.desc("term_a"), F.desc("term_b")).limit(report_pairs).withColumn("which", F.lit("bottom"))
