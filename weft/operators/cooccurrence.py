@@ -53,8 +53,8 @@ def neighbor_edges(ngrams: DataFrame) -> DataFrame:
     )
 
 
-def neighbor_counts(ngrams: DataFrame) -> DataFrame:
-    """``(word, neighbors, rank)``: distinct co-occurring words per word, ranked.
+def neighbor_totals(ngrams: DataFrame) -> DataFrame:
+    """``(word, neighbors)``: distinct co-occurring words per word.
 
     Words whose lines hold only themselves get 0. The count is a two-level
     aggregation (distinct pairs, then a partial count per word) so a hot word
@@ -62,8 +62,12 @@ def neighbor_counts(ngrams: DataFrame) -> DataFrame:
     """
     counts = neighbor_edges(ngrams).groupBy("word").agg(F.count(F.lit(1)).alias("neighbors"))
     words = ngrams.select(F.explode(ngram_words()).alias("word")).distinct()
-    full = words.join(counts, "word", "left").select("word", F.coalesce("neighbors", F.lit(0)).cast("long").alias("neighbors"))
-    return global_rank(full, [F.desc("neighbors"), F.asc("word")], "rank")
+    return words.join(counts, "word", "left").select("word", F.coalesce("neighbors", F.lit(0)).cast("long").alias("neighbors"))
+
+
+def neighbor_counts(ngrams: DataFrame) -> DataFrame:
+    """``(word, neighbors, rank)``: :func:`neighbor_totals` ranked from the most connected word."""
+    return global_rank(neighbor_totals(ngrams), [F.desc("neighbors"), F.asc("word")], "rank")
 
 
 def vocabulary_basis(ngrams: DataFrame, stopwords: DataFrame, n_total: int, n_basis: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators import cooccurrence as co
+from weft.operators.ranking import top_k
 from weft.session import checkpointed, fresh_dir, read_table
 from weft.sources.lines import scan_ngram_lines
 from weft.sources.posts import stopword_list
@@ -183,7 +184,7 @@ def sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Each word is kept on a hash of the seed and the word, so the sample is the
     same on every run and under any partitioning.
     """
-    counts = neighbor_counts(spark, data_dir)
+    counts = co.neighbor_totals(valid_ngrams(spark, data_dir))
     u = F.xxhash64(F.lit(SAMPLE_SEED), F.col("word")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
     return counts.where(u < F.lit(SAMPLE_FRACTION)).select("word", "neighbors")
 
@@ -213,26 +214,21 @@ def histogram(values: DataFrame, col: str, bins: int = HISTOGRAM_BINS, cutoff: f
 
 def count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of neighbour counts: 50 bins under 6000 and the number above it."""
-    return histogram(neighbor_counts(spark, data_dir), "neighbors")
+    return histogram(checkpointed(co.neighbor_totals(valid_ngrams(spark, data_dir))), "neighbors")
 
 
 def ranking_overlap(spark: SparkSession, data_dir: str, size: int = OVERLAP_SIZE) -> DataFrame:
     """How far the most (least) connected words are also the most (least) frequent."""
     ngrams_ = valid_ngrams(spark, data_dir)
-    nb = co.neighbor_counts(ngrams_).select("word", F.col("rank").alias("n_rank"))
-    fr = co.word_frequencies(ngrams_).select("word", F.col("rank").alias("f_rank"))
-    both = nb.join(fr, "word")
-    words = both.count()
-    cut = words - size
-    top = both.agg(
-        F.count_if(F.col("n_rank") <= size).alias("left_size"),
-        F.count_if((F.col("n_rank") <= size) & (F.col("f_rank") <= size)).alias("matches"),
-    ).select(F.lit("top").alias("which"), "*")
-    bottom = both.agg(
-        F.count_if(F.col("n_rank") > cut).alias("left_size"),
-        F.count_if((F.col("n_rank") > cut) & (F.col("f_rank") > cut)).alias("matches"),
-    ).select(F.lit("bottom").alias("which"), "*")
-    out = top.unionByName(bottom)
+    connected = checkpointed(co.neighbor_totals(ngrams_)).withColumnRenamed("neighbors", "n")
+    frequent = checkpointed(co.word_totals(ngrams_)).withColumnRenamed("total", "n")
+    out = None
+    # both lists are short, so neither ranking is ever complete
+    for which, order in (("top", [F.desc("n"), F.asc("word")]), ("bottom", [F.asc("n"), F.desc("word")])):
+        left, right = (top_k(words, order, size).select("word") for words in (connected, frequent))
+        both = left.join(right.withColumn("found", F.lit(True)), "word", "left")
+        part = both.agg(F.count("*").alias("left_size"), F.count("found").alias("matches")).select(F.lit(which).alias("which"), "*")
+        out = part if out is None else out.unionByName(part)
     return out.select(
         "which",
         F.col("left_size").cast("long"),
