@@ -61,16 +61,35 @@ def _log_probability(model, text, place):
     return _Scorer(shard, model.totals, model.tokens).log_probabilities(key)[0]
 
 
+def _all_seatings(n, appeal):
+    """Probability of 1, 2, ... tables for n customers, summed over every way to seat them one by one."""
+    ways = {(1,): 1.0}
+    for _ in range(n - 1):
+        after = Counter()
+        for sizes, weight in ways.items():
+            after[tuple(sorted((*sizes, 1)))] += weight * appeal
+            for i, size in enumerate(sizes):
+                after[tuple(sorted((*sizes[:i], size + 1, *sizes[i + 1 :])))] += weight * (size - DISCOUNT)
+        ways = after
+    total = sum(ways.values())
+    return [sum(w for sizes, w in ways.items() if len(sizes) == t) / total for t in range(1, n + 1)]
+
+
 def test_seating_follows_the_restaurant_process():
-    """Many restaurants with two or three customers, against exact probabilities."""
-    n, appeal = 200_000, 1.5
-    random = np.random.default_rng(1)
-    two = seat(np.full(n, 2), np.full(n, appeal), random)
-    alone = appeal / (appeal + 1 - DISCOUNT)
-    assert abs((two == 2).mean() - alone) < 0.01
+    groups, random = 200_000, np.random.default_rng(1)
+    for n, appeal in ((2, 1.5), (3, 0.2), (9, 4.0)):
+        drawn = np.bincount(seat(np.full(groups, n), np.full(groups, appeal), random), minlength=n + 1)[1:] / groups
+        assert np.abs(drawn - _all_seatings(n, appeal)).max() < 0.01
     assert seat(np.array([1, 1]), np.array([0.1, 9.0]), random).tolist() == [1, 1]
-    hot = seat(np.array([1_000_000, 5]), np.array([50.0, 0.001]), random)
-    assert 100 < hot[0] < 2000 and 1 <= hot[1] <= 5
+    assert seat(np.zeros(0, np.int64), np.zeros(0), random).tolist() == []
+
+
+def test_mean_number_of_tables():
+    """Against exact means, computed from generalised Stirling numbers; the last three groups are above the exact limit."""
+    random = np.random.default_rng(2)
+    cases = [(10, 1, 2.548), (100, 10, 13.903), (1000, 1, 2.256), (1000, 10, 13.562), (2048, 10, 13.535), (2048, 640, 794.81), (2048, 2560, 1815.13)]
+    for n, appeal, mean in cases:
+        assert math.isclose(seat(np.full(20_000, n), np.full(20_000, float(appeal)), random).mean(), mean, rel_tol=0.01)
 
 
 def test_odd_rows(spark):

@@ -7,13 +7,15 @@ restaurants for each of 256 classes of word endings; a class is the parent. So
 totals by context are small, however large the corpus, and all that depends on
 a word sits in the one shard that owns the word.
 
-The seating, which customers share tables, is sampled by Gibbs: a customer gets
-up and is seated anew, given all others. Probabilities are averaged over several
-sampled seatings.
+The seating is sampled by Gibbs: all customers of a restaurant who eat the same
+dish get up and are seated anew, given all others. Only their number of tables
+matters to others, so that is what is drawn and kept. Probabilities are averaged
+over several sampled seatings.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +33,10 @@ DISCOUNT = 0.8
 STRENGTH = 1.0
 #: Seatings that are sampled and thrown away first, and seatings that are averaged.
 WARM_UP, SAMPLES = 1, 3
-#: Customers of every table group that are seated anew for one sample.
-MOVES = 4
+#: Groups of at most so many customers are seated by the exact distribution.
+EXACT = 1024
+#: Weights that are held at once while groups are seated.
+_WEIGHTS = 1 << 20
 #: Bytes of text for each shard of the model.
 SHARD_BYTES = 16 << 20
 #: Tokens that one task scores against a shard before the shard is used by more tasks.
@@ -134,40 +138,60 @@ def count_tokens(docs: DataFrame, shards: int) -> DataFrame:
             return counts
 
 
+@functools.cache
+def _arrangements() -> list[np.ndarray]:
+    """For each number of customers up to ``EXACT``, the log weight of 1, 2, ... tables when a new table weighs 1."""
+    found = [np.zeros(0), np.zeros(1)]
+    for n in range(1, EXACT):
+        opened = np.append(-np.inf, found[n])
+        joined = np.append(found[n] + np.log(n - DISCOUNT * np.arange(1, n + 1)), -np.inf)
+        found.append(np.logaddexp(opened, joined))
+    return found
+
+
+def _many_tables(n: np.ndarray, a: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Numbers of tables for groups of more than ``EXACT`` customers.
+
+    Tables are like Poisson many draws of a size, given that the sizes sum to n.
+    One large table takes what the others leave, and the sizes of the others
+    fade just so fast that n is what they are expected to sum to.
+    """
+    low, high = np.zeros(len(n)), np.ones(len(n))
+    for _ in range(60):
+        fade = (low + high) / 2
+        over = a * (1 - fade) * fade ** (DISCOUNT - 1) > n
+        low, high = np.where(over, fade, low), np.where(over, high, fade)
+    fade = (low + high) / 2
+    mean = a / DISCOUNT * (1 - fade**DISCOUNT)
+    total = a * (1 - fade) * fade ** (DISCOUNT - 1)
+    spread = total * (1 + (1 - DISCOUNT) * (1 - fade) / fade)
+    normal = mean + np.sqrt(np.maximum(mean - total**2 / spread, 0)) * random.standard_normal(len(n))
+    few = mean < 100
+    return np.clip(1 + np.where(few, random.poisson(np.where(few, mean, 0)), np.rint(normal)), 1, n).astype(np.int64)
+
+
 def seat(customers: np.ndarray, appeal: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Numbers of tables after Gibbs moves, for groups of customers who eat the same dish.
+    """Gibbs draws of the numbers of tables, for groups of customers who eat the same dish.
 
-    ``appeal`` is the weight of a new table in each group. The start has about as
-    many tables as expected, with random sizes. In a move, one customer of every
-    group gets up, and then joins a table with the weight of its size less the
-    discount, or opens a new one.
+    ``appeal`` is the weight of a new table in each group. All customers of a
+    group get up and are seated anew at once, given all other groups. Up to
+    ``EXACT`` customers the number of tables has its exact distribution; beyond,
+    its mean is right to within one in a hundred.
     """
     tables = np.ones(len(customers), np.int64)
-    many = np.flatnonzero(customers > 1)
-    if not len(many):
-        return tables
-    n, a = customers[many], appeal[many]
-    start = np.clip((1 + a * np.log((a + n) / (a + 1))).astype(np.int64), 1, n)
-    # a group's customers are cut at random places; the last slot stays free for a new table
-    group = np.repeat(np.arange(len(n)), start - 1)
-    first = np.cumsum(n) - n
-    cuts = np.unique(np.concatenate([first, first[group] + (random.random(len(group)) * n[group]).astype(np.int64)]))
-    sizes = np.diff(np.append(cuts, n.sum()))
-    group = np.searchsorted(first, cuts, side="right") - 1
-    for _ in range(MOVES):
-        ends = np.searchsorted(group, np.arange(len(n)), side="right")
-        sizes, group = np.insert(sizes, ends, 0), np.insert(group, ends, np.arange(len(n)))
-        free = ends + np.arange(len(n))
-        leaves = np.searchsorted(np.cumsum(sizes), first + (random.random(len(n)) * n).astype(np.int64), side="right")
-        sizes[leaves] -= 1
-        weights = np.cumsum(np.maximum(sizes - DISCOUNT, 0))
-        before = np.append(0, weights[free[:-1]])
-        joined = weights[free] - before
-        drawn = random.random(len(n)) * (joined + a)
-        seats = np.where(drawn < joined, np.minimum(np.searchsorted(weights, before + drawn, side="right"), free), free)
-        sizes[seats] += 1
-        sizes, group = sizes[sizes > 0], group[sizes > 0]
-    tables[many] = np.bincount(group, minlength=len(n))
+    order = np.argsort(customers, kind="stable")
+    sizes, starts = np.unique(customers[order], return_index=True)
+    for n, start, stop in zip(sizes.tolist(), starts, np.append(starts[1:], len(order))):
+        if n > EXACT:
+            rest = order[start:]
+            tables[rest] = _many_tables(customers[rest], appeal[rest], random)
+            break
+        step = max(1, _WEIGHTS // n)
+        for at in range(start, stop if n > 1 else start, step):
+            some = order[at : min(at + step, stop)]
+            weights = _arrangements()[n] + np.log(appeal[some])[:, None] * np.arange(n)
+            weights = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
+            tables[some] = 1 + (weights < (random.random(len(some)) * weights[:, -1])[:, None]).sum(axis=1)
     return tables
 
 
