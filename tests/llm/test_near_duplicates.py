@@ -2,9 +2,10 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from weft.llm import near_duplicates
-from weft.llm.near_duplicates import CHUNK, CHUNKS, connected_components, document_groups, lookup_keys, near_duplicate_groups
+from weft.llm.near_duplicates import CHUNK, CHUNKS, _candidate_links, _described, connected_components, document_groups, lookup_keys, near_duplicate_groups
 
 
 def shingles(text, size):
@@ -50,6 +51,42 @@ def test_large_group_in_blocks(spark, monkeypatch):
     assert found == brute_force(docs, 3, 85)
 
 
+def test_unlike_documents_are_no_candidates(spark, tmp_path):
+    """3,000 sets with a mean similarity of 0.1: many meet under a key, but few signatures are near."""
+    draw = random.Random(7)
+    words = [f"w{i}" for i in range(1000)]
+    texts = [" ".join(draw.sample(words, 180)) for _ in range(3000)]
+    texts.append(texts[0] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    nodes = _described(docs, 1).select(F.col("doc_id").alias("id"), "signature", F.explode("keys").alias("key"))
+    assert nodes.groupBy("key").count().where("count > 1").count() > 3000
+    links = _candidate_links(nodes, 120_000).distinct().collect()
+    assert (3000, 0) in {(r.a, r.b) for r in links} and len(links) < 10
+
+
+def test_large_keys_in_blocks(spark, monkeypatch):
+    """Signatures that only a chain of near ones connects, with a key that fills several blocks."""
+    monkeypatch.setattr(near_duplicates, "KEY_BLOCK", 4)
+    chain = np.zeros((40, CHUNKS * CHUNK), np.uint8)
+    for i in range(1, 40):
+        chain[i] = chain[i - 1]
+        chain[i, [(12 * i + j) % 40 for j in range(12)]] = i
+    nodes = spark.createDataFrame([(i, bytearray(row.tobytes()), 5) for i, row in enumerate(chain)], "id long, signature binary, key long")
+    links = _candidate_links(nodes, 40).collect()
+    group = list(range(40))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    assert set(group) == {0}
+
+
+def test_very_long_text(spark):
+    words = [f"w{i}" for i in range(700_000)]
+    docs = [(1, " ".join(words)), (2, " ".join(words[:-9])), (3, " ".join(words[:300_000])), (4, "short")]
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_odd_rows(spark):
     docs = [(5, "A b"), (4, "a B "), (3, "a b c"), (2, None), (1, ""), (0, " \n"), (None, "a b"), (None, "alone"), (7, "x y z"), (7, "x y q"), (8, "a b")]
     found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string"), 3, 85).collect()

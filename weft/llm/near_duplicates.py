@@ -7,9 +7,11 @@ of them differ in at most 15 places, some chunk differs in at most one, so
 looking up each chunk with every one of its values left out finds all such
 pairs. At J = 0.85, 15 places are enough for more than 99.9 % of pairs.
 
-Documents that meet in a lookup form clusters. Within a cluster the full sets
-decide which documents are linked. Documents with equal sets are one node from
-the start, so a text copied a million times costs no more than one.
+Documents that meet in a lookup are linked as candidates only if their whole
+signatures differ in at most 15 places. Linked candidates form clusters, and
+within a cluster the full sets decide which documents belong together. Documents
+with equal sets are one node from the start, so a text copied a million times
+costs no more than one.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ from weft.session import fresh_dir, read_table, ship_package
 
 CHUNKS, CHUNK = 8, 5
 _FACTORS = mixed(np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64)) | np.uint64(1)
-#: Documents of a cluster that are compared in one task.
-BLOCK = 1024
+#: Places in which the signatures of two candidates may differ.
+DIFFERENT = 15
+#: Documents, and shingles in all, of a cluster that make one block; two blocks are compared at a time.
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
+#: Signatures under one lookup key that make one block, and rows of small keys that share a task.
+KEY_BLOCK, KEY_ROWS = 4096, 1 << 16
 #: Columns of the document-by-shingle matrix that are filled at once.
 _COLUMNS = 4096
 
@@ -54,7 +60,7 @@ def lookup_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _described(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id, set size, a 128-bit digest of the set (null if empty) and lookup keys."""
+    """doc_id, set size, a 128-bit digest of the set (null if empty), lookup keys and a byte of each minimum."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, "text"):
@@ -63,10 +69,12 @@ def _described(docs: DataFrame, shingle: int) -> DataFrame:
             full = np.flatnonzero(sizes)
             starts = np.searchsorted(owner, full)
             digests, keys = np.zeros((2, len(batch)), np.int64), np.zeros((0, CHUNKS * CHUNK), np.int64)
+            short = np.zeros(0, np.uint8)
             if len(full):
                 digests[0, full] = np.add.reduceat(mixed(values), starts).view(np.int64)
                 digests[1, full] = np.add.reduceat(mixed(~values), starts).view(np.int64)
-                keys = lookup_keys(signatures(values, starts))
+                signature = signatures(values, starts)
+                keys, short = lookup_keys(signature), signature.astype(np.uint8)
             ends = np.append(0, np.cumsum((sizes > 0) * (CHUNKS * CHUNK))).astype(np.int32)
             empty = sizes == 0
             yield pa.RecordBatch.from_arrays(
@@ -76,11 +84,12 @@ def _described(docs: DataFrame, shingle: int) -> DataFrame:
                     pa.array(digests[0], mask=empty),
                     pa.array(digests[1], mask=empty),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel())),
+                    pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(short.tobytes())]),
                 ],
-                names=["doc_id", "n_shingles", "d0", "d1", "keys"],
+                names=["doc_id", "n_shingles", "d0", "d1", "keys", "signature"],
             )
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, d0 long, d1 long, keys array<long>")
+    return docs.mapInArrow(describe, "doc_id long, n_shingles long, d0 long, d1 long, keys array<long>, signature binary")
 
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
@@ -114,6 +123,65 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     return pairs.select(F.col("a").alias("id"), F.col("b").alias("component")).union(pairs.select("b", "b").distinct())
 
 
+def _dealt(rows: DataFrame, group: str, tasks: int) -> DataFrame:
+    """Adds the task and pair of blocks (``low``, ``high``) in which a row meets others of its group.
+
+    A group of several ``blocks`` has a task for every two of them; groups of one
+    block share ``tasks`` tasks. Rows are dealt to blocks by ``id``.
+    """
+    single, none = F.col("blocks") == 1, F.lit(0).cast("long")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "other", F.explode(F.when(single, F.array(none)).otherwise(F.sequence(none, F.col("blocks") - 1)))
+    )
+    return (
+        rows.where(single | (F.col("own") != F.col("other")))
+        .withColumn("task", F.when(single, F.pmod(F.xxhash64(group), F.lit(tasks))).otherwise(-1 - F.col(group)))
+        .withColumn("low", F.least("own", "other"))
+        .withColumn("high", F.greatest("own", "other"))
+        .drop("own", "other", "blocks")
+    )
+
+
+def _reached(signature: np.ndarray) -> np.ndarray:
+    """For each signature the first one it reaches through pairs that differ in few places."""
+    first, left = np.arange(len(signature)), np.arange(len(signature))
+    while len(left):
+        root, edge, left = left[0], [left[0]], left[1:]
+        while edge and len(left):
+            near = (signature[left] != signature[edge.pop()]).sum(axis=1) <= DIFFERENT
+            first[left[near]] = root
+            edge.extend(left[near])
+            left = left[~near]
+    return first
+
+
+def _candidate_links(nodes: DataFrame, rows: int) -> DataFrame:
+    """Links (a, b) that join all ``nodes`` whose signatures share a key and differ in few places.
+
+    Not every such pair is listed, but every one is connected. ``nodes`` has about
+    ``rows`` rows of id, signature and key.
+    """
+
+    def link(met: pd.DataFrame) -> pd.DataFrame:
+        met = met.sort_values(["key", "id"])
+        ids, keys = met["id"].to_numpy(), met["key"].to_numpy()
+        signature = np.frombuffer(b"".join(met["signature"]), np.uint8).reshape(len(met), -1)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        first = np.repeat(starts, sizes)
+        near = (signature != signature[first]).sum(axis=1) <= DIFFERENT
+        # most keys are settled by their first signature
+        open_keys = np.flatnonzero((np.add.reduceat(near, starts, dtype=np.int64) < sizes) & (sizes > 2))
+        first = np.where(near, first, np.arange(len(ids)))
+        for start, size in zip(starts[open_keys], sizes[open_keys]):
+            first[start : start + size] = start + _reached(signature[start : start + size])
+        return pd.DataFrame({"a": ids, "b": ids[first]}).query("a != b").drop_duplicates()
+
+    shared = nodes.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    met = nodes.join(shared.select("key", F.ceil(F.col("size") / KEY_BLOCK).alias("blocks")), "key")
+    return _dealt(met, "key", rows // KEY_ROWS + 1).groupBy("task", "low", "high").applyInPandas(link, "a long, b long")
+
+
 def _linked(values: np.ndarray, owner: np.ndarray, n: int, percent: int) -> np.ndarray:
     """For each of ``n`` sets the first set it is joined to through links."""
     sizes = np.bincount(owner, minlength=n)
@@ -142,20 +210,33 @@ def _linked(values: np.ndarray, owner: np.ndarray, n: int, percent: int) -> np.n
     return first
 
 
+def _sets(texts: pd.Series, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle sets of many texts, made from a few megabytes of text at a time."""
+    values, owners, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for part in parts(pa.table({"text": pa.array(texts, pa.string())}).to_batches(), "text"):
+        found, owner = shingle_sets(part.column("text"), shingle)
+        values.append(found)
+        owners.append(owner + before)
+        before += len(part)
+    return np.concatenate(values), np.concatenate(owners)
+
+
 def _confirmed(members: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) that hold on full sets, among documents that share a task and cluster."""
 
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        values, owner = shingle_sets(pa.array(rows["text"], pa.string()), shingle)
+        rows, found = rows.sort_values(["component", "id"]), []
+        values, owner = _sets(rows["text"], shingle)
         if not len(values):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         digests = np.add.reduceat(mixed(values), np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))).view(np.int64)
         own = np.zeros(len(rows), np.int64)
         own[np.unique(owner)] = digests
         # a repeated doc_id can bring another text along
-        rows = rows[rows["id"].to_numpy() == own].drop_duplicates(["component", "id"]).sort_values(["component", "id"])
-        values, owner = shingle_sets(pa.array(rows["text"], pa.string()), shingle)
+        kept = (rows["id"].to_numpy() == own) & ~rows.duplicated(["component", "id"]).to_numpy()
+        if not kept.all():
+            rows = rows[kept]
+            values, owner = _sets(rows["text"], shingle)
         ids, component = rows["id"].to_numpy(), rows["component"].to_numpy()
         starts = np.append(np.flatnonzero(np.append(True, component[1:] != component[:-1])), len(ids))
         for start, stop in zip(starts[:-1], starts[1:]):
@@ -189,41 +270,26 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     described = spark.read.parquet(f"{folder}/described")
 
     # a node of the graph is a distinct set, known by half of its digest
-    sets = described.where("d0 is not null").groupBy("d0", "d1").agg(F.min("doc_id").alias("doc_id"))
+    sets = described.where("d0 is not null").groupBy("d0", "d1").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"))
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    nodes = described.join(sets, ["d0", "d1", "doc_id"]).select(F.col("d0").alias("id"), F.explode("keys").alias("key"))
-    leads = nodes.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").select("key", "lead")
-    met = nodes.join(leads, "key").where("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b"))
-    clusters = connected_components(met, f"{folder}/met")
-
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    tasks = clusters.count() // BLOCK + 1
-    blocks = F.ceil(F.col("size") / BLOCK)
-    # a cluster of several blocks is compared block by block; small ones share a task
-    placed = (
-        clusters.join(sizes, "component")
-        .withColumn("blocks", blocks)
-        .withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-        .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-        .where("blocks = 1 or own <> other")
-        .select(
-            "id",
-            "component",
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(-1 - F.col("component")).alias("task"),
-            F.least("own", "other").alias("low"),
-            F.greatest("own", "other").alias("high"),
-        )
-    )
-    members = placed.join(sets.select(F.col("d0").alias("id"), "doc_id"), "id").join(docs.where("text is not null"), "doc_id").drop("doc_id")
+    nodes = described.join(sets, ["d0", "d1", "doc_id"]).select(F.col("d0").alias("id"), "signature", F.explode("keys").alias("key"))
+    clusters = connected_components(_candidate_links(nodes, sets.count() * CHUNKS * CHUNK), f"{folder}/met")
+
+    clusters = clusters.join(sets.select(F.col("d0").alias("id"), "doc_id", "size"), "id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES))
+    sizes = clusters.groupBy("component").agg(blocks.alias("blocks"))
+    total = clusters.agg(F.count("*"), F.sum("size")).first()
+    placed = _dealt(clusters.join(sizes, "component"), "component", max(total[0] // BLOCK, (total[1] or 0) // BLOCK_SHINGLES) + 1)
+    members = placed.drop("size").join(docs.where("text is not null"), "doc_id").drop("doc_id")
     groups = connected_components(_confirmed(members, shingle, percent), f"{folder}/linked")
 
-    found = sets.join(groups.withColumnRenamed("id", "d0"), "d0", "left").withColumn("component", F.coalesce("component", "d0"))
+    found = sets.drop("size").join(groups.withColumnRenamed("id", "d0"), "d0", "left").withColumn("component", F.coalesce("component", "d0"))
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = found.join(smallest, "component").select("d0", "d1", "component_id")
     alone = F.coalesce("component_id", F.when(F.col("d0").isNull(), F.col("doc_id")))
     return (
-        described.drop("keys")
+        described.drop("keys", "signature")
         .join(named, ["d0", "d1"], "left")
         .withColumn("component_id", alone)
         .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
