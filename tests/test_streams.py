@@ -39,6 +39,23 @@ def test_route_delays_survive_restart(spark, medium):
     assert spark.read.parquet(f"{work}/out/{second}").count() < len(got)
 
 
+def test_snapshots_replace_the_updates_before_them(spark, tmp_path):
+    log, keys = str(tmp_path / "log"), ["k"]
+    write = jobs._log_updates(log, keys, snapshot_every=3)
+    for batch in range(8):
+        rows = [(batch % 4, batch), (100, batch)] if batch != 6 else []
+        write(spark.createDataFrame(rows, "k long, v long"), batch)
+        # a snapshot whose writer died is not read
+        os.makedirs(f"{log}/_snapshots/upto-{batch + 50}-x", exist_ok=True)
+        expected = {b % 4: b for b in range(batch + 1) if b != 6} | {100: 5 if batch == 6 else batch}
+        assert dict(map(tuple, jobs.latest_values(spark, log, keys).collect())) == expected
+    read = {f.split("/log/")[1].split("/part")[0].rsplit("-", 1)[0] for f in jobs.latest_values(spark, log, keys).inputFiles()}
+    assert read <= {"_snapshots/upto-5", "batch=6", "batch=7"} and "_snapshots/upto-5" in read
+    # batch 5 runs again after a crash
+    write(spark.createDataFrame([(1, 5), (100, 5)], "k long, v long"), 5)
+    assert dict(map(tuple, jobs.latest_values(spark, log, keys).collect())) == expected
+
+
 def test_word_counts_survive_restart(spark, medium):
     folder = _split_table(os.path.join(medium, "ngram_lines.parquet"), "ngram_lines", 3)
     staged = tempfile.mkdtemp(prefix="stream-in-")

@@ -3,7 +3,8 @@
 * Route delays: a stateful streaming aggregation (no watermark, so rows that
   arrive late still update their group). Each micro-batch writes only the
   groups it changed (update mode) to its own folder of an update log; the
-  current table is the latest update of every group.
+  current table is the latest update of every group. Now and then the current
+  table is written as a snapshot, so readers need only that and later updates.
 * Word counts: parsed n-gram lines feed the same kind of aggregation and update
   log; unparseable lines go to an append-only quarantine through the
   exactly-once file sink.
@@ -21,6 +22,8 @@ makes a replayed batch idempotent.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -53,27 +56,71 @@ def _source(spark: SparkSession, folder: str, file_glob: str, files_per_batch: i
     )
 
 
-def _log_updates(path: str):
+#: Updates after which the current table is written as a new snapshot.
+SNAPSHOT_EVERY = 20
+
+
+def _complete_folders(spark: SparkSession, path: str, prefix: str, after: int = -1) -> dict[int, str]:
+    """Folders below ``path`` named prefix and a number above ``after``, without those whose writer never finished."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = hadoop_path(path)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in store.listStatus(root) if store.exists(root) else []:
+        folder = status.getPath()
+        number = folder.getName().removeprefix(prefix).split("-")[0]
+        if folder.getName().startswith(prefix) and number.isdigit() and int(number) > after and store.exists(hadoop_path(folder, "_SUCCESS")):
+            found[int(number)] = folder.toString()
+    return found
+
+
+def _log_updates(path: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY):
     """Write a micro-batch's changed groups to ``path/batch=<id>`` (a replayed
     batch overwrites its own folder, so nothing is counted twice)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            write_snapshot(batch.sparkSession, path, keys)
 
     return write
 
 
+def write_snapshot(spark: SparkSession, path: str, keys: list[str]) -> None:
+    """Write the current table behind an update log, so that readers can skip the updates in it.
+
+    Each snapshot gets a folder of its own, which counts only once it is whole:
+    after a crash, readers go on with the one before. Nothing is deleted;
+    updates and snapshots older than the newest snapshot can be, at any time
+    when no reader still uses them.
+    """
+    last = max(_complete_folders(spark, path, "batch="))
+    latest_values(spark, path, keys).write.parquet(f"{path}/_snapshots/upto-{last}-{uuid.uuid4().hex}")
+
+
 def latest_values(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current table behind an update log: each key's row from its latest batch."""
-    log = spark.read.parquet(path)
+    """The current table behind an update log: each key's row from its latest batch.
+
+    Reads the newest snapshot, if there is one, and the updates after it.
+    """
+    snapshots = _complete_folders(spark, f"{path}/_snapshots", "upto-")
+    newest = max(snapshots, default=-1)
+    updates = _complete_folders(spark, path, "batch=", after=newest)
+    parts = [spark.read.parquet(snapshots[newest]).withColumn("batch", F.lit(newest))] if snapshots else []
+    if updates or not parts:
+        parts.append(spark.read.option("basePath", path).parquet(*(updates.values() or [path])))
+    log = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
+ROUTE_MONTH = ["ORIGIN", "DEST", "YEAR", "MONTH"]
+
+
 def route_delay_counts(flights: DataFrame) -> DataFrame:
     """Per route and month: flights, delayed, cancelled and mean departure delay."""
-    return flights.groupBy("ORIGIN", "DEST", "YEAR", "MONTH").agg(
+    return flights.groupBy(*ROUTE_MONTH).agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.coalesce(F.col("DEP_DEL15") == 1, F.lit(False))).alias("delayed"),
         F.count_if(F.coalesce(F.col("CANCELLED") == 1, F.lit(False))).alias("cancelled"),
@@ -87,7 +134,7 @@ def run_route_delays(spark: SparkSession, folder: str, file_glob: str, checkpoin
     q = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_log_updates(output))
+        .foreachBatch(_log_updates(output, ROUTE_MONTH))
         .trigger(availableNow=True)
         .start()
     )
@@ -105,7 +152,7 @@ def run_word_counts(spark: SparkSession, folder: str, file_glob: str, checkpoint
     q1 = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/totals")
-        .foreachBatch(_log_updates(output))
+        .foreachBatch(_log_updates(output, ["word"]))
         .trigger(availableNow=True)
         .start()
     )
