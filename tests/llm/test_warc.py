@@ -23,6 +23,18 @@ def test_damaged_archives_are_errors():
         list(read_records(gzip.compress(gzip.decompress(record)[:-6] + b"more text\r\n\r\n")))
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """A made-up archive with a note, a field without a space and an id that is no page."""
+    note = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:f0000000-1111-2222-3333-444444444444>\r\nContent-Length: 4\r\n\r\nnote\r\n\r\n"
+    page = (
+        b"WARC/1.0\r\nWARC-Type:response\r\nWARC-Record-ID:<urn:uuid:70000000-1111-2222-3333-444444444444>\r\nWARC-Target-URI:http://a/\r\n"
+        b"Content-Length:23\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n"
+    )
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(note) + gzip.compress(page))
+    rows = read_archives(spark, str(tmp_path)).collect()
+    assert [(r.page_id, r.url, r.payload_bytes, bytes(r.payload)) for r in rows] == [(None, "http://a/", 4, b"body")]
+
+
 def test_revisits_and_odd_pages(spark, tmp_path):
     long, short = "é" * 600, "short"
     rows = [(1, "http://a/", long), (2, None, long), (9, "http://c/", long), (3, "", short), (4, "u", short), (5, "u", None), (-6, "u", long), (5, "u", "again"), (None, "u", "x")]

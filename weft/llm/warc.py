@@ -41,9 +41,19 @@ def _record_id(page_id: int) -> str:
     return f"<urn:uuid:{uuid.UUID(int=page_id % (1 << 128))}>"
 
 
-def _page_id(record_id: str) -> int:
-    value = uuid.UUID(record_id.removeprefix("<urn:uuid:").removesuffix(">")).int
-    return value - (1 << 128) if value >> 127 else value
+def _page_id(record_id: str) -> int | None:
+    """The page that a record of :func:`write_record` stands for; None for ids that others made."""
+    try:
+        value = uuid.UUID(record_id.removeprefix("<urn:uuid:").removesuffix(">")).int
+    except ValueError:
+        return None
+    value = value - (1 << 128) if value >> 127 else value
+    return value if -(1 << 63) <= value < 1 << 63 else None
+
+
+def _fields(lines: list[str]) -> dict[str, str]:
+    """Header fields; white space after the colon is optional."""
+    return {name.strip(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
 def write_record(page_id: int, url: str, payload: bytes, refers_to: int | None = None, date: str = "1970-01-01T00:00:00Z") -> bytes:
@@ -82,7 +92,7 @@ def read_records(archive: bytes) -> Iterator[Record]:
                 version, *lines = data[:head].decode().split("\r\n")
                 if not version.startswith("WARC/"):
                     raise ValueError("not a WARC record")
-                fields = dict(line.split(": ", 1) for line in lines)
+                fields = _fields(lines)
                 need = head + 4 + int(fields["Content-Length"])
         if need is None or data[need:] != b"\r\n\r\n":
             raise ValueError("a record's length does not match its content")
@@ -92,13 +102,15 @@ def read_records(archive: bytes) -> Iterator[Record]:
 def _read_page(record: Record) -> tuple:
     fields = record.fields
     head, _, payload = record.block.partition(b"\r\n\r\n")
-    http = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:"))
+    http = _fields(head.decode(errors="replace").split("\r\n")[1:])
     revisit = fields["WARC-Type"] == "revisit"
-    if not revisit and (hashlib.sha1(payload).digest() != digest or len(payload) != int(http["Content-Length"])):
+    stated = fields.get("WARC-Payload-Digest", "")
+    digest = base64.b32decode(stated.removeprefix("sha1:")) if stated.startswith("sha1:") else hashlib.sha1(payload).digest()
+    size = int(http.get("Content-Length", len(payload)))
+    if not revisit and (hashlib.sha1(payload).digest() != digest or len(payload) != size):
         raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-    refers_to = _page_id(fields["WARC-Refers-To"]) if revisit else None
-    url, size = fields["WARC-Target-URI"], int(http["Content-Length"])
+    refers_to = _page_id(fields.get("WARC-Refers-To", "")) if revisit else None
+    url = fields["WARC-Target-URI"]
     return _page_id(fields["WARC-Record-ID"]), url, size, digest.hex(), fields["WARC-Type"], refers_to, None if revisit else payload
 
 
@@ -152,7 +164,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> in
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of all archives below ``folder``; the payload of a revisit is null.
+    """One row per response or revisit of all archives below ``folder``; the payload of a revisit is null.
+
+    Other records, such as requests or notes on the archive, are passed over.
+    Records that :func:`write_archives` did not write have no page_id.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1, hexadecimal) always describe
     the full payload. A damaged archive raises an error.
@@ -164,6 +179,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             for archive in batch["content"]:
                 rows, size = [], 0
                 for record in read_records(archive):
+                    if record.fields["WARC-Type"] not in ("response", "revisit"):
+                        continue
                     rows.append(_read_page(record))
                     size += len(record.block)
                     if size >= ARCHIVE_BYTES:
@@ -176,7 +193,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+    return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
