@@ -38,8 +38,11 @@ class _Words(dict):
     # a word and the ASCII marks after it, which tokenizers of this kind never join
     _MARKED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
 
+    #: Bytes that an entry takes besides the characters and ids.
+    ENTRY_BYTES = 160
+
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
-        self.tokenizer, self.dtype = tokenizer, dtype
+        self.tokenizer, self.dtype, self.bytes = tokenizer, dtype, 0
         apart = [tokenizer.encode(x, add_special_tokens=False).ids for x in ("Word", "word", ")", "word)")]
         self.apart = apart[0] == apart[1] and apart[1] + apart[2] == apart[3]
 
@@ -55,17 +58,24 @@ class _Words(dict):
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
         self[word] = ids
+        self.bytes += self.ENTRY_BYTES + 4 * len(word) + len(ids)
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.bytes = 0
+
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
     Words repeat far more often than texts, so each distinct word is encoded
-    once and remembered; the ids equal those of encoding the whole text.
+    once and remembered; the ids equal those of encoding the whole text. A
+    "word" can be a whole sentence where a script has no spaces, so what is
+    remembered is limited by bytes.
     """
 
-    MOST_WORDS = 1_000_000
+    MOST_BYTES = 192 << 20
 
     def __init__(self, definition: str) -> None:
         tokenizer = Tokenizer.from_str(definition)
@@ -74,8 +84,8 @@ class WordTokenizer:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian integers of ``dtype``; none for null."""
-        if len(self.known) > self.MOST_WORDS:
-            self.known.clear()
+        if self.known.bytes > self.MOST_BYTES:
+            self.known.forget()
         return b"".join(map(self.known.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
