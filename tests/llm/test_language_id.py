@@ -34,7 +34,7 @@ def test_odd_texts(spark):
     )
     dictionaries = learn_dictionaries(labelled)
     assert list(dictionaries) == ["en", "fr"]
-    texts = ["the cat ran away and sat", "le chat est parti", None, "", "12 34 !", "zz", french * 5000]
+    texts = ["the cat ran away and sat", "le chat est parti", None, "", "12 34 ½ ²", "zz", french * 5000]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     found = [r[0] for r in docs.select(predict_language(F.col("text"), dictionaries)).collect()]
     assert [r.lang for r in found] == ["en", "fr", "und", "und", "und", "en", "fr"]

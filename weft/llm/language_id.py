@@ -29,7 +29,11 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 def _letters(text: str | None) -> bytes:
     """Lower-case words separated by single spaces; digits and symbols go."""
-    return _NOT_LETTERS.sub(" ", (text or "").lower()).strip().encode()
+    letters = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    if not letters.replace(" ", "").isalpha():
+        # fractions and raised digits pass as word characters
+        letters = " ".join("".join(c if c.isalpha() else " " for c in letters).split())
+    return letters.encode()
 
 
 def learn_dictionaries(
