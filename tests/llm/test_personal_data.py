@@ -90,3 +90,14 @@ def test_query_and_nulls(spark, odd):
     assert all(r.base_sha256 == hashlib.sha256(b"").hexdigest() for r in empty)
     null = spark.createDataFrame([(None, 1)], "text string, kind int").select(personal_spans(F.col("text"))).first()[0]
     assert null == []
+
+
+def test_account_numbers_have_their_countrys_length():
+    """Invented numbers whose checksum is right, one of them too short for its country."""
+
+    def number(country, account):
+        digits = int("".join(str(int(c, 36)) for c in f"{account}{country}00"))
+        return f"{country}{98 - digits % 97:02}{account}"
+
+    assert [s.kind for s in find_spans(number("DE", "370400440532013000"))] == ["iban"]
+    assert [s.kind for s in find_spans(number("DE", "ABCDEFGHIJKLMNO"))] == []

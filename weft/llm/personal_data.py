@@ -29,8 +29,18 @@ _IP = re.compile(r"[0-9](?<![0-9].)[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # looks ahead only, as the capitals and digits that follow may belong to the next number
-_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)(?=([A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])))")
-_IBAN_LEAST = 15
+_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)(?=([A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+#: Characters of an account number, without spaces, by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HN": 28, "HR": 21, "HU": 28,
+    "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20,
+    "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28,
+    "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24,
+    "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26,
+    "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30,
+}
 _ID_NUMBER = re.compile(r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Score of a confirmed span without any context word, per kind.
@@ -84,19 +94,17 @@ def _emails(text: str):
 
 
 def _ibans(text: str):
-    """Account numbers that pass the check; words in capitals or numbers may follow them."""
+    """Account numbers of their country's length that pass the check; words in capitals or numbers may follow them."""
     free = 0
     for m in _IBAN.finditer(text):
-        start, end = m.start(), m.end(1)
-        while start >= free and end > start:
-            code = text[start:end].replace(" ", "")
-            if len(code) < _IBAN_LEAST:
-                break
-            if mod97(code):
-                yield start, end
-                free = end
-                break
-            end = text.rfind(" ", start, end)
+        start, length = m.start(), IBAN_LENGTHS.get(text[m.start() : m.start() + 2], 0)
+        places = [i for i in range(start, m.end(1)) if text[i] != " "]
+        if start < free or not 0 < length <= len(places):
+            continue
+        end = places[length - 1] + 1
+        if not text[end : end + 1].isalnum() and mod97(text[start:end].replace(" ", "")):
+            yield start, end
+            free = end
 
 
 def _candidates(text: str):
