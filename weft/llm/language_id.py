@@ -49,9 +49,13 @@ def learn_dictionaries(
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     keyed = rows.select("lang", F.substring("text", 1, sample_chars).alias("text"), F.xxhash64("text").alias("key"))
     # copies share a key and count once
-    keys = keyed.select("lang", "key").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
+    # the lowest keys of each of 64 parts first, so that a frequent language is not ranked by one task
+    keys = keyed.select("lang", "key").distinct().withColumn("part", F.pmod("key", F.lit(64)))
+    for group in (["lang", "part"], ["lang"]):
+        keys = keys.withColumn("n", F.row_number().over(Window.partitionBy(*group).orderBy("key"))).where(F.col("n") <= samples)
+    keys = keys.drop("part")
     picked = (
-        keyed.join(F.broadcast(keys.where(F.col("n") <= samples)), ["lang", "key"])
+        keyed.join(F.broadcast(keys), ["lang", "key"])
         .groupBy("lang", "n")
         .agg(F.min("text").alias("text"))
         .groupBy("lang")
