@@ -95,3 +95,16 @@ def test_ablation_and_l1(spark, small, posts):
     sizes = [kept[C].reduced_vocabulary for C in topics.L1_CS]
     assert sizes[0] < sizes[-1] <= posts.X.shape[1] - 1
     assert all(0 <= r.f1 <= 1 for r in kept.values())
+
+
+def test_best_bigrams_with_and_without_shared_columns(spark, small):
+    posts = topics.corpus(spark, small)
+    counts = topics._long_counts(posts, topics.tx.adjacent_pairs(topics.tx.vectorizer_tokens("clean_text")))
+    plain, merged = topics.Design(posts, counts), topics.Design(posts, counts, merged=True)
+    assert merged.dim < plain.dim / 2  # most pairs of words stand in one post only
+    W = plain.fit((topics.BIGRAM_C,))
+    place = {r.term: r.term_index for r in plain.vocab.collect()}
+    for r in topics.top_class_features(spark, small).collect():
+        assert np.allclose(r.weights, W[:, place[r.bigram]], atol=1e-7)
+        i = plain.classes.index(r["class"])
+        assert np.isclose(r.weights[i], np.sort(W[i, :-1])[-r.rank], atol=1e-7)
