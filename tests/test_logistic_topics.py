@@ -108,3 +108,15 @@ def test_best_bigrams_with_and_without_shared_columns(spark, small):
         assert np.allclose(r.weights, W[:, place[r.bigram]], atol=1e-7)
         i = plain.classes.index(r["class"])
         assert np.isclose(r.weights[i], np.sort(W[i, :-1])[-r.rank], atol=1e-7)
+
+
+def test_l1_weights_meet_the_optimality_conditions(spark, small, posts):
+    d = topics._counts_design(spark, small)
+    C, X = 0.5, posts.X[posts.train]
+    for w, c in zip(d.fit((C,), l1=1.0, penalised_bias=False, grad_tol=1e-8), posts.classes):
+        y = np.where(posts.labels[posts.train] == c, 1.0, -1.0)
+        g = -C * X.T @ (y / (1 + np.exp(y * (X @ w))))
+        terms = w[:-1] != 0
+        assert 0 < terms.sum() < len(terms) / 2
+        assert np.allclose(g[:-1][terms], -np.sign(w[:-1][terms]), atol=1e-4) and abs(g[-1]) < 1e-4
+        assert (np.abs(g[:-1][~terms]) <= 1 + 1e-4).all()
