@@ -115,3 +115,16 @@ def test_similarity_threshold_against_all_pairs(spark, medium):
             if shared and shared / len(words[a] | words[b]) >= 0.2:
                 expected.add((a, b, shared, shared / len(words[a] | words[b])))
     assert {tuple(r) for r in documents.document_similarity_threshold(spark, medium).collect()} == expected
+
+
+def test_pairs_with_few_rare_words_in_common_are_not_rescored(spark, monkeypatch):
+    """Sets of 20 words that share 2 of their rare words score far below the floor."""
+    from weft.operators import setsim
+
+    sets = [(f"d{i}", [f"pair{i // 2}a", f"pair{i // 2}b"] + [f"own{i}-{j}" for j in range(18)]) for i in range(40)]
+    sets += [("x", [f"w{j}" for j in range(20)]), ("y", [f"w{j}" for j in range(1, 21)])]
+    rescored, real = [], setsim._rescore
+    monkeypatch.setattr(setsim, "_rescore", lambda pairs, *rest: rescored.append(pairs.count()) or real(pairs, *rest))
+    found = setsim.similar_pairs(spark.createDataFrame(sets, "id string, words array<string>"), "id", "words", 0.5).collect()
+    assert [(r.item_a, r.item_b, r.shared) for r in found] == [("x", "y", 19)]
+    assert rescored == [1]
