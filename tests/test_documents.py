@@ -128,3 +128,19 @@ def test_pairs_with_few_rare_words_in_common_are_not_rescored(spark, monkeypatch
     found = setsim.similar_pairs(spark.createDataFrame(sets, "id string, words array<string>"), "id", "words", 0.5).collect()
     assert [(r.item_a, r.item_b, r.shared) for r in found] == [("x", "y", 19)]
     assert rescored == [1]
+
+
+def test_sets_of_very_different_size_never_become_candidates(spark, monkeypatch):
+    from weft.operators import setsim
+
+    sets = [("a", ["rare"]), ("b", ["rare"] + [f"w{j}" for j in range(30)]), ("c", [f"w{j}" for j in range(29)])]
+    candidates, real = [], setsim.shared_pairs
+
+    def watched(*args):
+        pairs = real(*args)
+        candidates.extend((r.item_a, r.item_b) for r in pairs.collect())
+        return pairs
+
+    monkeypatch.setattr(setsim, "shared_pairs", watched)
+    found = setsim.similar_pairs(spark.createDataFrame(sets, "id string, words array<string>"), "id", "words", 0.5).collect()
+    assert [(r.item_a, r.item_b, r.shared) for r in found] == [("b", "c", 29)] and candidates == [("b", "c")]
