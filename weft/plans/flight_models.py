@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from weft.operators import ensembles as en
 from weft.operators import flights as fl
 from weft.operators.ranking import global_rank
-from weft.operators.sizing import bounded_broadcast
+from weft.operators.sizing import bounded_broadcast, dealt_out
 from weft.session import fresh_dir, read_table
 
 SEED = 42
@@ -32,6 +32,7 @@ MIN_LEAF_SHARE = 0.005  # smaller leaves only learn noise
 #: The meta model trusts predictions on training rows, so its base models must not fit them too closely.
 STACKED_LEAF_SHARE = 0.05
 MAX_BINS = 350
+TASK_ROWS = 100_000
 
 
 def _flights(spark, data_dir):
@@ -267,7 +268,7 @@ def flight_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame
     )
     train_raw = usable.where(F.col("split") == "train")
     enc = encode.fit(train_raw)
-    data = enc.transform(usable).select("label", "split", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    data = dealt_out(enc.transform(usable).select("label", "split", "features"), TASK_ROWS).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
     models = {
         "random_forest": RandomForestClassifier(numTrees=20, seed=SEED),
