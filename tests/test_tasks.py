@@ -9,7 +9,7 @@ class Seen(Exception):
     """Ends a job at its first fit."""
 
 
-@pytest.mark.parametrize("job", ["flight_model_comparison_job"])
+@pytest.mark.parametrize("job", ["flight_model_comparison_job", "flight_boosted_stacking_job"])
 def test_models_are_fitted_in_parts(spark, small, monkeypatch, job):
     def fit(self, rows):
         raise Seen(rows.rdd.getNumPartitions())

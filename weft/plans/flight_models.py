@@ -149,7 +149,7 @@ def _split_usable(spark, data_dir):
 
 def _prepared(spark, data_dir, features):
     data = en.assembler(features).transform(_split_usable(spark, data_dir))
-    data = data.select("label", "weight", "split", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    data = dealt_out(data.select("label", "weight", "split", "features"), TASK_ROWS).persist(StorageLevel.MEMORY_AND_DISK)
     return data.where(F.col("split") == "train"), data.where(F.col("split") == "test"), data
 
 
