@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from weft.operators.classify import knn_neighbours
 from weft.operators.nearest import nearest_in_block
+from weft.plans import topics
 
 
 def _table(ids, counts, **more):
@@ -34,3 +35,8 @@ def test_pairs_of_documents_are_not_shuffled(spark):
     assert near.count() == 12
     plan = near._jdf.queryExecution().toString()
     assert not re.search(r"hashpartitioning\(doc_id#\w+, train_id#", plan)
+
+
+def test_agreement_shuffles_no_pairs_of_posts(spark, small):
+    plan = topics.model_agreement(spark, small)._jdf.queryExecution().toString()
+    assert not re.search(r"hashpartitioning\(doc_id#\w+, train_id#", plan)
