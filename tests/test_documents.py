@@ -144,3 +144,14 @@ def test_sets_of_very_different_size_never_become_candidates(spark, monkeypatch)
     monkeypatch.setattr(setsim, "shared_pairs", watched)
     found = setsim.similar_pairs(spark.createDataFrame(sets, "id string, words array<string>"), "id", "words", 0.5).collect()
     assert [(r.item_a, r.item_b, r.shared) for r in found] == [("b", "c", 29)] and candidates == [("b", "c")]
+
+
+def test_candidate_pairs_bring_their_sizes(spark, monkeypatch):
+    from weft.operators import setsim
+
+    seen, rescore = [], setsim._rescore
+    monkeypatch.setattr(setsim, "_rescore", lambda pairs, *more: seen.append(pairs) or rescore(pairs, *more))
+    sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b", "c"]), (3, ["c"])], "id long, words array<string>")
+    assert [(r.item_a, r.item_b, r.shared) for r in setsim.similar_pairs(sets, "id", "words", 0.5).collect()] == [(1, 2, 2)]
+    # postings meet in one join, after one for each side; none follows the count
+    assert seen[0]._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 3
