@@ -40,3 +40,9 @@ def test_pairs_of_documents_are_not_shuffled(spark):
 def test_agreement_shuffles_no_pairs_of_posts(spark, small):
     plan = topics.model_agreement(spark, small)._jdf.queryExecution().toString()
     assert not re.search(r"hashpartitioning\(doc_id#\w+, train_id#", plan)
+
+
+def test_terms_are_counted_where_their_post_is(spark, small):
+    posts = spark.read.parquet(f"{small}/posts.parquet")
+    plan = topics.counts_of(topics.dealt_corpus(posts))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["doc_id"]
