@@ -120,3 +120,10 @@ def test_l1_weights_meet_the_optimality_conditions(spark, small, posts):
         assert 0 < terms.sum() < len(terms) / 2
         assert np.allclose(g[:-1][terms], -np.sign(w[:-1][terms]), atol=1e-4) and abs(g[-1]) < 1e-4
         assert (np.abs(g[:-1][~terms]) <= 1 + 1e-4).all()
+
+
+def test_posts_are_cleaned_once_for_tfidf(spark, small, monkeypatch):
+    plans, tfidf = [], topics.tf.tfidf
+    monkeypatch.setattr(topics.tf, "tfidf", lambda counts, *more: plans.append(counts._jdf.queryExecution().optimizedPlan().toString()) or tfidf(counts, *more))
+    assert topics.confident_errors(spark, small).count() == 3
+    assert len(plans) == 1 and "Generate" not in plans[0]
